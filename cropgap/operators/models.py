@@ -45,8 +45,8 @@ REFERENCE_FOREST = dict(numTrees=500, maxDepth=10, featureSubsetStrategy="all",
 LINEAR = dict(solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
 
 # A lighter preset with the same structure, for tests and interactive runs.
-LIGHT_BOOSTED = dict(REFERENCE_BOOSTED, maxIter=40, stepSize=0.2, maxDepth=6)
-LIGHT_FOREST = dict(REFERENCE_FOREST, numTrees=40)
+LIGHT_BOOSTED = dict(REFERENCE_BOOSTED, maxIter=25, stepSize=0.25, maxDepth=5)
+LIGHT_FOREST = dict(REFERENCE_FOREST, numTrees=25, maxDepth=8)
 
 PRESETS = {
     "reference": [ModelSpec("boosted_trees", "boosted_trees", REFERENCE_BOOSTED),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -106,19 +107,36 @@ class Trained:
 
 
 def fit_settings(spark: SparkSession, prep: Prepared, specs: list, seed: int,
-                 cv_folds: int = 5) -> tuple[dict, DataFrame, list]:
-    """Fit each setting on the training rows, cross-validate it and evaluate it."""
+                 cv_folds: int = 5, parallelism: int = 4) -> tuple[dict, DataFrame, list]:
+    """Fit each setting on the training rows, cross-validate it and evaluate it.
+
+    The full fits and the fold fits are independent Spark jobs, so they are
+    submitted from a few threads at once, as MLlib's own cross-validator does.
+    """
     train = prep.wide.where(~F.col("is_test"))
-    fitted, cvs, results = {}, None, []
+    with_fold = train.withColumn("fold", features.fold_number(seed, cv_folds))
+    tasks = [(spec, k) for spec in specs for k in range(0, cv_folds + 1)]
+
+    def run(task):
+        spec, k = task
+        if k == 0:
+            return task, models.fit(spec, train)
+        model = models.fit(spec, with_fold.where(F.col("fold") != k))
+        held = models.predict(model, with_fold.where(F.col("fold") == k))
+        m = models.score_metrics(held).first()
+        return task, (m["rows"], m["r2"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        done = dict(pool.map(run, tasks))
+    fitted, results, cv_rows = {}, [], []
+    for spec in specs:
+        fitted[spec.name] = done[(spec, 0)]
+        cv_rows += [(spec.name, k, *done[(spec, k)]) for k in range(1, cv_folds + 1)]
+    cvs = spark.createDataFrame(cv_rows, "name string, fold int, rows bigint, r2 double")
+    models.check_folds(cvs, cv_folds)
     for spec in specs:
-        model = models.fit(spec, train)
-        cv = models.cross_validate(spec, train, seed, cv_folds)
-        cv = spark.createDataFrame([tuple(r) for r in cv.collect()],
-                                   "name string, fold int, rows bigint, r2 double")
-        models.check_folds(cv, cv_folds)
-        fitted[spec.name] = model
-        results.append(models.evaluate(spec, model, prep.wide, cv))
-        cvs = cv if cvs is None else cvs.unionByName(cv)
+        results.append(models.evaluate(spec, fitted[spec.name], prep.wide,
+                                       cvs.where(F.col("name") == spec.name)))
     return fitted, cvs, results
 
 

@@ -91,20 +91,19 @@ def encode_labels(df: DataFrame, codes: DataFrame, unseen_code: int | None = Non
     With ``unseen_code`` set, a label without a code gets it and ``unseen_label``
     marks the row; otherwise the code stays null.
     """
-    out = df
-    missing = F.lit(False)
+    out = df.withColumn("__unseen", F.lit(False)) if unseen_code is not None else df
     for dim in schemas.LABEL_DIMENSIONS:
         table = broadcast_if_small(codes.where(F.col("dimension") == dim)
                                    .select(F.col("label").alias(f"__{dim}_label"),
                                            F.col("code").alias(f"__{dim}_code")))
         out = out.join(table, F.col(dim) == F.col(f"__{dim}_label"), "left")
-        missing = missing | F.col(f"__{dim}_code").isNull()
         enc = F.col(f"__{dim}_code")
         if unseen_code is not None:
+            out = out.withColumn("__unseen", F.col("__unseen") | enc.isNull())
             enc = F.coalesce(enc, F.lit(unseen_code))
         out = out.withColumn(f"{dim}_enc", enc.cast("int")).drop(f"__{dim}_label", f"__{dim}_code")
     if unseen_code is not None:
-        out = out.withColumn("unseen_label", missing)
+        out = out.withColumnRenamed("__unseen", "unseen_label")
     return out
 
 
@@ -187,3 +186,56 @@ def load_state(spark: SparkSession, path: str) -> tuple[DataFrame, FeatureState]
         .parquet(f"{path}/label_codes")
     text = spark.read.text(f"{path}/feature_state").first()[0]
     return codes, FeatureState.from_json(text)
+
+
+# Reference SQL (DuckDB) over the input tables; tests compare the feature steps with it.
+
+def _feature_cte(seed: int = DEFAULT_SEED) -> str:
+    from cropgap.operators.ingest import OBSERVATIONS_CTE
+
+    scaled = []
+    for src, dst in schemas.SCALED:
+        scaled.append(f"(u.{src} - b.{src}_lo) / (CASE WHEN b.{src}_hi = b.{src}_lo THEN 1.0 "
+                      f"ELSE b.{src}_hi - b.{src}_lo END) AS {dst}")
+    return f"""{OBSERVATIONS_CTE},
+codes AS (
+  SELECT dimension, value AS label,
+         CAST(row_number() OVER (PARTITION BY dimension ORDER BY value) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT 'crop' AS dimension, crop AS value FROM obs WHERE crop IS NOT NULL
+        UNION SELECT DISTINCT 'category', category FROM obs WHERE category IS NOT NULL
+        UNION SELECT DISTINCT 'season', season FROM obs WHERE season IS NOT NULL)
+), med AS (
+  SELECT median(arrival_volume) AS arrival_median FROM obs
+), usable AS (
+  SELECT o.*, {sql_row_hash_unit(seed, 'split')} < {TEST_FRACTION} AS is_test FROM obs o
+  WHERE diesel_price IS NOT NULL AND year_int IS NOT NULL AND category IS NOT NULL
+), b AS (
+  SELECT {", ".join(f"min({s}) AS {s}_lo, max({s}) AS {s}_hi" for s, _ in schemas.SCALED)}
+  FROM usable WHERE NOT is_test
+), wide AS (
+  SELECT u.*, cc.code AS crop_enc, ca.code AS category_enc, cs.code AS season_enc,
+         CAST(coalesce(u.arrival_volume < (SELECT arrival_median FROM med), false) AS INTEGER)
+           AS low_supply_flag,
+         {", ".join(scaled)}
+  FROM usable u CROSS JOIN b
+  JOIN codes cc ON cc.dimension = 'crop' AND cc.label = u.crop
+  JOIN codes ca ON ca.dimension = 'category' AND ca.label = u.category
+  JOIN codes cs ON cs.dimension = 'season' AND cs.label = u.season
+)"""
+
+
+FEATURE_CTE = _feature_cte()
+LABEL_CODE_TABLES_SQL = f"WITH {FEATURE_CTE} SELECT * FROM codes"
+BUILD_FEATURE_TABLE_SQL = (f"WITH {FEATURE_CTE} SELECT "
+                           f"{', '.join(schemas.FEATURE_TABLE.fieldNames())} FROM wide")
+TRAIN_TEST_SPLIT_SQL = f"WITH {FEATURE_CTE} SELECT file_name, line_no, season, is_test FROM wide"
+
+_long_features = " UNION ALL ".join(
+    f"SELECT file_name, line_no, season, '{f}' AS feature, CAST({f} AS DOUBLE) AS x FROM wide"
+    for f in schemas.FEATURES)
+NORMALIZE_FEATURE_VALUES_SQL = f"""WITH {FEATURE_CTE},
+long_f AS ({_long_features}),
+lb AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM long_f GROUP BY feature)
+SELECT file_name, line_no, season, feature,
+       (round_even((x - lo) / (hi - lo + 1e-9) * 1000.0, 0) / 1000.0 + 0.0) AS feature_val
+FROM long_f JOIN lb USING (feature)"""

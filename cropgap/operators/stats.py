@@ -92,3 +92,13 @@ def approx_median(df: DataFrame, col: str, name: str,
     x = F.col(col)
     return df.agg(F.percentile_approx(x, 0.5, accuracy).cast("double").alias(name),
                   F.count(x).alias("rows"))
+
+
+def _arrival_median_sql() -> str:
+    from cropgap.operators.ingest import OBSERVATIONS_CTE
+    return (f"WITH {OBSERVATIONS_CTE} SELECT CAST(median(arrival_volume) AS DOUBLE) "
+            f"AS arrival_median, count(arrival_volume) AS rows FROM obs")
+
+
+# Reference SQL (DuckDB): the interpolated median of all observations.
+ARRIVAL_MEDIAN_SQL = _arrival_median_sql()

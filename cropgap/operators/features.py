@@ -212,7 +212,7 @@ codes AS (
 ), b AS (
   SELECT {", ".join(f"min({s}) AS {s}_lo, max({s}) AS {s}_hi" for s, _ in schemas.SCALED)}
   FROM usable WHERE NOT is_test
-), wide AS (
+), feat AS (
   SELECT u.*, cc.code AS crop_enc, ca.code AS category_enc, cs.code AS season_enc,
          CAST(coalesce(u.arrival_volume < (SELECT arrival_median FROM med), false) AS INTEGER)
            AS low_supply_flag,
@@ -227,11 +227,11 @@ codes AS (
 FEATURE_CTE = _feature_cte()
 LABEL_CODE_TABLES_SQL = f"WITH {FEATURE_CTE} SELECT * FROM codes"
 BUILD_FEATURE_TABLE_SQL = (f"WITH {FEATURE_CTE} SELECT "
-                           f"{', '.join(schemas.FEATURE_TABLE.fieldNames())} FROM wide")
-TRAIN_TEST_SPLIT_SQL = f"WITH {FEATURE_CTE} SELECT file_name, line_no, season, is_test FROM wide"
+                           f"{', '.join(schemas.FEATURE_TABLE.fieldNames())} FROM feat")
+TRAIN_TEST_SPLIT_SQL = f"WITH {FEATURE_CTE} SELECT file_name, line_no, season, is_test FROM feat"
 
 _long_features = " UNION ALL ".join(
-    f"SELECT file_name, line_no, season, '{f}' AS feature, CAST({f} AS DOUBLE) AS x FROM wide"
+    f"SELECT file_name, line_no, season, '{f}' AS feature, CAST({f} AS DOUBLE) AS x FROM feat"
     for f in schemas.FEATURES)
 NORMALIZE_FEATURE_VALUES_SQL = f"""WITH {FEATURE_CTE},
 long_f AS ({_long_features}),

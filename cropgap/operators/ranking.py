@@ -19,6 +19,10 @@ from cropgap.session import work_dir
 
 _PID, _IDX, _OFF, _G = "__pid", "__idx", "__off", "__g"
 
+# Inputs with at most this many rows (checked before ranking) are ranked with
+# an ordinary window: the group that lands in one task is then bounded.
+SMALL_ROWS = 200_000
+
 
 def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -50,6 +54,10 @@ def rank_rows(df: DataFrame, order: list, by: list[str] | None = None,
     ``order`` must break every tie, so positions are distinct within a group.
     """
     by = list(by or [])
+    if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
+        w = Window.partitionBy(*by).orderBy(*_as_cols(order)) if by \
+            else Window.orderBy(*_as_cols(order))
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
     indexed = global_index(df, [*by, *order])
     if not by:
         return indexed.withColumn(name, (F.col(_G) + 1).cast("int")).drop(_G)

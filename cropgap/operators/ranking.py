@@ -30,7 +30,7 @@ def _as_cols(cols) -> list[Column]:
 
 def global_index(df: DataFrame, order: list) -> DataFrame:
     """Add ``__g``: the 0-based position of each row in ``order``, which must be total."""
-    work_dir(df.sparkSession)  # makes sure a checkpoint folder is set
+    work_dir(df.sparkSession)
     pinned = (df.orderBy(*_as_cols(order))
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_IDX, F.monotonically_increasing_id())
@@ -54,6 +54,8 @@ def rank_rows(df: DataFrame, order: list, by: list[str] | None = None,
     ``order`` must break every tie, so positions are distinct within a group.
     """
     by = list(by or [])
+    work_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS:
         w = Window.partitionBy(*by).orderBy(*_as_cols(order)) if by \
             else Window.orderBy(*_as_cols(order))

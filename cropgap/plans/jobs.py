@@ -21,7 +21,7 @@ from cropgap.sources.tables import report_inputs
 
 def ingest_season_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Check the lookups, report missing files, write the observation table and return it."""
-    return training.prepare(spark, folder).obs
+    return training.observation_table(spark, folder)
 
 
 def reject_report_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def write_reports(spark: SparkSession, named: dict[str, DataFrame], base: str) -
 
 
 def publish_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
-    obs = training.prepare(spark, folder).obs
+    obs = training.observation_table(spark, folder)
     return write_reports(spark, summary_reports(obs), stable_path(spark, "reports", "parquet"))
 
 
@@ -94,7 +94,7 @@ def json_reports(obs: DataFrame) -> dict[str, DataFrame]:
 
 def report_tables_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write each report as JSON Lines and read it back with its declared schema."""
-    obs = training.prepare(spark, folder).obs
+    obs = training.observation_table(spark, folder)
     base = stable_path(spark, "reports", "json")
     out = []
     for name, df in json_reports(obs).items():

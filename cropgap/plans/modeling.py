@@ -43,12 +43,12 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_median(spark: SparkSession, folder: str) -> DataFrame:
-    obs = training.prepare(spark, folder).obs
+    obs = training.observation_table(spark, folder)
     return stats.exact_median_frame(obs, "arrival_volume", "arrival_median")
 
 
 def approx_arrival_median(spark: SparkSession, folder: str) -> DataFrame:
-    obs = training.prepare(spark, folder).obs
+    obs = training.observation_table(spark, folder)
     return stats.approx_median(obs, "arrival_volume", "arrival_median_approx")
 
 

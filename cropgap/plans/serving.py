@@ -62,7 +62,7 @@ def score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def _autofill(spark: SparkSession, folder: str) -> DataFrame:
     inp = report_inputs(spark, folder)
-    msp = reports.msp_by_crop_year(training.prepare(spark, folder).obs)
+    msp = reports.msp_by_crop_year(training.observation_table(spark, folder))
     return req.autofill(_requests(spark, folder), inp.categories, inp.diesel, msp)
 
 
@@ -85,10 +85,10 @@ def explorer_args(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explorer_totals(spark: SparkSession, folder: str) -> DataFrame:
-    obs = training.prepare(spark, folder).obs
+    obs = training.observation_table(spark, folder)
     return explorer.explorer_totals(obs, _explorer_requests(spark, folder))
 
 
 def serve_explorer_queries(spark: SparkSession, folder: str) -> DataFrame:
-    obs = training.prepare(spark, folder).obs
+    obs = training.observation_table(spark, folder)
     return explorer.serve_explorer_queries(obs, _explorer_requests(spark, folder))

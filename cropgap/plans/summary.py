@@ -1,7 +1,8 @@
 """Entry points for ingest and the summary reports, each taking (spark, data folder).
 
-Each function reads the input tables of one folder and returns the
-result DataFrame without collecting it.
+Each function returns its result DataFrame without collecting it. Reports
+read the observation table, which is ingested and written once per session
+and folder; the ingest checks themselves read the raw tables.
 """
 
 from __future__ import annotations
@@ -9,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropgap.operators import ingest, lookups, reports
+from cropgap.plans.training import observation_table
 from cropgap.sources.tables import report_inputs
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The observation table, computed from the raw tables (nothing written)."""
     return ingest.observations(report_inputs(spark, folder))
 
 
+def _obs(spark: SparkSession, folder: str) -> DataFrame:
+    return observation_table(spark, folder)
+
+
 def clean_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.clean_numeric_cells(report_inputs(spark, folder).lines)
 
@@ -35,57 +42,57 @@ def check_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crop_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.crop_analysis(observations(spark, folder))
+    return reports.crop_analysis(_obs(spark, folder))
 
 
 def season_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.season_analysis(observations(spark, folder))
+    return reports.season_analysis(_obs(spark, folder))
 
 
 def year_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.year_trend(observations(spark, folder))
+    return reports.year_trend(_obs(spark, folder))
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.overview_kpis(observations(spark, folder))
+    return reports.overview_kpis(_obs(spark, folder))
 
 
 def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_breakdown(reports.crop_analysis(observations(spark, folder)))
+    return reports.category_breakdown(reports.crop_analysis(_obs(spark, folder)))
 
 
 def crop_season_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.crop_season_heatmap(observations(spark, folder))
+    return reports.crop_season_heatmap(_obs(spark, folder))
 
 
 def heatmap_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.heatmap_cells(observations(spark, folder))
+    return reports.heatmap_cells(_obs(spark, folder))
 
 
 def heatmap_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.heatmap_extremes(reports.heatmap_cells(observations(spark, folder)))
+    return reports.heatmap_extremes(reports.heatmap_cells(_obs(spark, folder)))
 
 
 def heatmap_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.heatmap_matrix(reports.crop_season_heatmap(observations(spark, folder)))
+    return reports.heatmap_matrix(reports.crop_season_heatmap(_obs(spark, folder)))
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.load_profile(observations(spark, folder))
+    return reports.load_profile(_obs(spark, folder))
 
 
 def dimension_catalog(spark: SparkSession, folder: str) -> DataFrame:
     inp = report_inputs(spark, folder)
-    return reports.dimension_catalog(ingest.observations(inp), inp.diesel)
+    return reports.dimension_catalog(_obs(spark, folder), inp.diesel)
 
 
 def msp_by_crop_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.msp_by_crop_year(observations(spark, folder))
+    return reports.msp_by_crop_year(_obs(spark, folder))
 
 
 def margin_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.margin_bands(observations(spark, folder))
+    return reports.margin_bands(_obs(spark, folder))
 
 
 def price_notes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.price_notes(observations(spark, folder))
+    return reports.price_notes(_obs(spark, folder))

@@ -67,13 +67,25 @@ def write_observations(spark: SparkSession, folder: str, path: str) -> DataFrame
     return back
 
 
+_OBSERVED: dict = {}
+
+
+def observation_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The observation table of a folder, ingested and written once per session."""
+    key = _key(spark, folder)
+    if key not in _OBSERVED:
+        path = stable_path(spark, "observations", key)
+        _OBSERVED[key] = write_observations(spark, folder, path)
+    return _OBSERVED[key]
+
+
 def prepare(spark: SparkSession, folder: str, seed: int = features.DEFAULT_SEED) -> Prepared:
     """Observations, fitted feature state and the encoded rows, cached per session and folder."""
     key = _key(spark, folder, seed)
     if key in _PREPARED:
         return _PREPARED[key]
     base = stable_path(spark, "prepared", key)
-    obs = write_observations(spark, folder, f"{base}/observations")
+    obs = observation_table(spark, folder)
     codes, state = features.fit_feature_state(obs, seed)
     state.set_aside = features.count_set_aside(obs)
     if state.set_aside:

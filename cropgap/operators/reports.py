@@ -319,3 +319,29 @@ PRICE_NOTES_SQL = _obs_sql(f"""
 SELECT file_name, line_no, season,
        {price_note_sql('market_price', 'msp', 'broker_margin_pct')} AS note
 FROM obs WHERE broker_margin_pct IS NOT NULL""")
+
+HEATMAP_MATRIX_SQL = _obs_sql(f"""{HEATMAP_MEANS_SQL},
+cells AS (SELECT crop, coalesce({_R('kharif', 2)}, 0.0) AS k, coalesce({_R('rabi', 2)}, 0.0) AS r
+          FROM hm)
+SELECT coalesce(list(crop ORDER BY crop), []) AS crops, ['Kharif', 'Rabi'] AS seasons,
+       coalesce(list([k, r] ORDER BY crop), []) AS "values"
+FROM cells""")
+
+
+def _report_counts_sql(names_and_sql: list[tuple[str, str]], with_same: bool) -> str:
+    parts = []
+    for name, body in names_and_sql:
+        same = ", true AS same" if with_same else ""
+        parts.append(f"SELECT '{name}' AS report, (SELECT count(*) FROM ({body})) AS rows{same}")
+    return " UNION ALL ".join(parts)
+
+
+# Row counts of the written reports: each equals its report query's row count.
+PUBLISH_SUMMARY_REPORTS_SQL = _report_counts_sql(
+    [("crop_analysis", CROP_ANALYSIS_SQL), ("season_analysis", SEASON_ANALYSIS_SQL),
+     ("year_trend", YEAR_TREND_SQL), ("heatmap_cells", HEATMAP_CELLS_SQL),
+     ("overview_kpis", OVERVIEW_KPIS_SQL)], with_same=False)
+REPORT_TABLES_JSON_SQL = _report_counts_sql(
+    [("crop_analysis", CROP_ANALYSIS_SQL), ("season_analysis", SEASON_ANALYSIS_SQL),
+     ("year_trend", YEAR_TREND_SQL), ("heatmap_matrix", HEATMAP_MATRIX_SQL),
+     ("overview_kpis", OVERVIEW_KPIS_SQL)], with_same=True)

@@ -55,22 +55,24 @@ def table_fingerprint(df: DataFrame) -> tuple:
     return tuple(row)
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.schema == b.schema and table_fingerprint(a) == table_fingerprint(b)
+def _columns(df: DataFrame) -> list:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
-def _float_safe(df: DataFrame) -> DataFrame:
-    return df
+def _same(a: DataFrame, b: DataFrame) -> bool:
+    """Same column names and types, and the same rows (files read back are all nullable)."""
+    return _columns(a) == _columns(b) and table_fingerprint(a) == table_fingerprint(b)
 
 
 def write_reports(spark: SparkSession, named: dict[str, DataFrame], base: str) -> DataFrame:
     """Write each report as Parquet, read it back, check it and count its rows."""
     rows = []
-    for name, df in named.items():
+    for name, report in named.items():
         path = f"{base}/{name}"
+        df = report.checkpoint(eager=True)
         df.write.mode("overwrite").parquet(path)
         back = spark.read.schema(df.schema).parquet(path)
-        if back.schema != df.schema or not _same(_float_safe(back), _float_safe(df)):
+        if not _same(back, df):
             raise RuntimeError(f"report {name} did not read back unchanged")
         rows.append((name, back.count()))
     return spark.createDataFrame(rows, "report string, rows bigint")
@@ -101,7 +103,7 @@ def report_tables_json(spark: SparkSession, folder: str) -> DataFrame:
         written = spark.read.schema(df.schema).parquet(_materialise(spark, df, f"{base}/{name}.src"))
         files.write_json_lines(written, f"{base}/{name}")
         back = files.read_json_lines(spark, f"{base}/{name}", StructType(df.schema.fields))
-        same = back.schema == written.schema and _same(_float_safe(back), _float_safe(written))
+        same = _same(back, written)
         out.append((name, back.count(), bool(same)))
     return spark.createDataFrame(out, "report string, rows bigint, same boolean")
 

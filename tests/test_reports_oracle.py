@@ -4,7 +4,7 @@ import pytest
 from oracle import assert_same, data_dir
 
 from cropgap.operators import ingest, reports
-from cropgap.plans import summary
+from cropgap.plans import jobs, summary
 
 CASES = [
     (summary.observations, ingest.OBSERVATIONS_SQL),
@@ -21,6 +21,9 @@ CASES = [
     (summary.heatmap_cells, reports.HEATMAP_CELLS_SQL),
     (summary.heatmap_extremes, reports.HEATMAP_EXTREMES_SQL),
     (summary.load_profile, reports.LOAD_PROFILE_SQL),
+    (summary.heatmap_matrix, reports.HEATMAP_MATRIX_SQL),
+    (jobs.publish_summary_reports, reports.PUBLISH_SUMMARY_REPORTS_SQL),
+    (jobs.report_tables_json, reports.REPORT_TABLES_JSON_SQL),
     (summary.dimension_catalog, reports.DIMENSION_CATALOG_SQL),
     (summary.msp_by_crop_year, reports.MSP_BY_CROP_YEAR_SQL),
     (summary.margin_bands, reports.MARGIN_BANDS_SQL),

@@ -232,13 +232,19 @@ def predictions_head(spark: SparkSession, folder: str, n: int = 120) -> DataFram
                                              "market_price", "predicted_market_price", "msp"]])
 
 
+_WRITTEN: set = set()
+
+
 def permutation_importance(spark: SparkSession, folder: str, repeats: int = 30,
                            fraction: float = 1.0) -> DataFrame:
+    """Permutation importance of the primary model, written once per session and reused."""
     t = _trained(spark, folder)
-    imp = explain.permutation_importance(t.prepared.wide, explain.model_scorer(t.primary_model),
-                                         repeats=repeats, seed=42, fraction=fraction)
     path = f"{t.model_path}/importance-{repeats}-{fraction}"
-    imp.write.mode("overwrite").parquet(path)
+    if path not in _WRITTEN:
+        imp = explain.permutation_importance(t.prepared.wide, explain.model_scorer(t.primary_model),
+                                             repeats=repeats, seed=42, fraction=fraction)
+        imp.write.mode("overwrite").parquet(path)
+        _WRITTEN.add(path)
     return spark.read.parquet(path)
 
 

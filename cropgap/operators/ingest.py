@@ -129,6 +129,28 @@ def missing_report_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         .where(F.col("problem").isNotNull()))
 
 
+def report_quality_by_file(inputs: ReportInputs) -> DataFrame:
+    """Per listed file with lines: lines read, lines rejected by reason, observations produced.
+
+    One aggregate over the listed lines, each line classified on its own, so a
+    source that delivers broken reports stands out without any join.
+    """
+    p = _parsed_lines(listed_lines(inputs.lines, inputs.manifest))
+    present = [_season_present(price, arrival).cast("int") for _, price, arrival in schemas.SEASONS]
+    seasons = present[0] + present[1]
+    reason = (F.when(F.col("raw_crop").isNull(), F.lit("no_crop"))
+              .when(F.col("raw_crop") == F.lit(HEADER_CROP), F.lit("header"))
+              .when(F.col("msp").isNull(), F.lit("no_msp"))
+              .when(seasons == 0, F.lit("no_season")))
+    lines = p.select("file_name", "year", reason.alias("reason"),
+                     F.when(reason.isNull(), seasons).otherwise(F.lit(0)).alias("obs"))
+    return lines.groupBy("file_name", "year").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count_if(F.col("reason") == F.lit(r)).alias(r)
+          for r in ["no_crop", "header", "no_msp", "no_season"]],
+        F.sum("obs").cast("bigint").alias("observations"))
+
+
 # Reference SQL (DuckDB, over the input tables as views of the same names).
 # Tests compare the operators above with these statements.
 
@@ -212,3 +234,23 @@ UNION ALL
 SELECT 'crop_categories', crop, count(*) FROM crop_categories GROUP BY crop HAVING count(*) > 1
 UNION ALL
 SELECT 'diesel_prices', year, count(*) FROM diesel_prices GROUP BY year HAVING count(*) > 1"""
+
+REPORT_QUALITY_BY_FILE_SQL = f"""
+WITH {LISTED_LINES_SQL},{PARSED_LINES_SQL}, c AS (
+  SELECT file_name, year,
+    CASE WHEN raw_crop IS NULL THEN 'no_crop'
+         WHEN raw_crop = 'Commodity' THEN 'header'
+         WHEN msp IS NULL THEN 'no_msp'
+         WHEN NOT ((kharif_price IS NOT NULL AND coalesce(kharif_arrival > 0, false))
+                OR (rabi_price IS NOT NULL AND coalesce(rabi_arrival > 0, false))) THEN 'no_season'
+    END AS reason,
+    CAST(kharif_price IS NOT NULL AND coalesce(kharif_arrival > 0, false) AS INTEGER)
+      + CAST(rabi_price IS NOT NULL AND coalesce(rabi_arrival > 0, false) AS INTEGER) AS seasons
+  FROM parsed)
+SELECT file_name, year, count(*) AS lines,
+       count(*) FILTER (WHERE reason = 'no_crop') AS no_crop,
+       count(*) FILTER (WHERE reason = 'header') AS header,
+       count(*) FILTER (WHERE reason = 'no_msp') AS no_msp,
+       count(*) FILTER (WHERE reason = 'no_season') AS no_season,
+       CAST(sum(CASE WHEN reason IS NULL THEN seasons ELSE 0 END) AS BIGINT) AS observations
+FROM c GROUP BY file_name, year"""

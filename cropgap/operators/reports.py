@@ -24,7 +24,7 @@ OBS_ORDER = ["file_name", "line_no", "season"]
 def crop_analysis(obs: DataFrame) -> DataFrame:
     """Margin, price, arrival and MSP per (crop, category), ranked by average margin."""
     agg = obs.groupBy("crop", "category").agg(
-        round_even(F.avg(M), 2).alias("avg_margin"),
+        exact_mean(M, 2).alias("avg_margin"),
         round_even(F.max(M), 2).alias("max_margin"),
         round_even(F.min(M), 2).alias("min_margin"),
         F.count(M).alias("records"),
@@ -38,7 +38,7 @@ def crop_analysis(obs: DataFrame) -> DataFrame:
 def season_analysis(obs: DataFrame) -> DataFrame:
     """Margin, price and MSP per (season, category)."""
     return obs.groupBy("season", "category").agg(
-        round_even(F.avg(M), 2).alias("avg_margin"),
+        exact_mean(M, 2).alias("avg_margin"),
         exact_mean("market_price", 2).alias("avg_price"),
         exact_mean("msp", 2).alias("avg_msp"),
         F.count(M).alias("records"))
@@ -47,7 +47,7 @@ def season_analysis(obs: DataFrame) -> DataFrame:
 def year_trend(obs: DataFrame) -> DataFrame:
     """Margin, MSP and market price per (year label, category)."""
     return obs.groupBy("year", "category").agg(
-        round_even(F.avg(M), 2).alias("avg_margin"),
+        exact_mean(M, 2).alias("avg_margin"),
         exact_mean("msp", 2).alias("avg_msp"),
         exact_mean("market_price", 2).alias("avg_price"))
 
@@ -64,7 +64,7 @@ def overview_kpis(obs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_records"),
         F.count_distinct("crop").alias("total_crops"),
         F.sort_array(F.collect_set("year")).alias("years_covered"),
-        round_even(F.avg(m), 2).alias("avg_broker_margin"),
+        exact_mean(m, 2).alias("avg_broker_margin"),
         round_even(F.max(m), 2).alias("max_broker_margin"),
         round_even(F.min(m), 2).alias("min_broker_margin"),
         round_even(F.try_divide(F.count_if(m > 0) * F.lit(100.0), F.count(F.lit(1))), 1)
@@ -86,23 +86,24 @@ def category_breakdown(crops: DataFrame) -> DataFrame:
 
 
 def _heatmap_means(obs: DataFrame) -> DataFrame:
-    """Per crop with a non-null margin: the unrounded mean margin of each season, null if none."""
+    """Per crop with a non-null margin: the mean margin of each season (exact decimal mean
+    rounded to 2 places), null if the season has none."""
     return (obs.where(F.col(M).isNotNull()).groupBy("crop")
-            .agg(*[F.avg(F.when(F.col("season") == F.lit(s), F.col(M))).alias(s.lower())
+            .agg(*[exact_mean(F.when(F.col("season") == F.lit(s), F.col(M)), 2).alias(s.lower())
                    for s in schemas.SEASON_NAMES]))
 
 
 def crop_season_heatmap(obs: DataFrame) -> DataFrame:
     """Mean margin per crop and season as a crop-by-season matrix; empty cells are 0."""
     return _heatmap_means(obs).select(
-        "crop", *[F.coalesce(round_even(s.lower(), 2), F.lit(0.0)).alias(s.lower())
+        "crop", *[F.coalesce(F.col(s.lower()), F.lit(0.0)).alias(s.lower())
                   for s in schemas.SEASON_NAMES])
 
 
 def heatmap_cells(obs: DataFrame) -> DataFrame:
     """One row per crop and season of the heatmap, marking the cells filled with zero."""
     cells = F.array(*[F.struct(F.lit(s).alias("season"),
-                               F.coalesce(round_even(s.lower(), 2), F.lit(0.0)).alias("margin"),
+                               F.coalesce(F.col(s.lower()), F.lit(0.0)).alias("margin"),
                                F.col(s.lower()).isNull().alias("filled"))
                       for s in schemas.SEASON_NAMES])
     return _heatmap_means(obs).select("crop", F.inline(cells))
@@ -188,6 +189,24 @@ def price_notes(obs: DataFrame) -> DataFrame:
                     price_note("market_price", "msp", M).alias("note")))
 
 
+def margin_trend_by_crop(obs: DataFrame) -> DataFrame:
+    """Per crop and year label: mean margin and its change from the crop's previous year.
+
+    The change is the difference of the two rounded means, as displayed. Years
+    are ordered by their leading integer, then by label. The window is
+    partitioned by crop, so a group holds one row per year of one crop.
+    """
+    from pyspark.sql import Window
+
+    per_year = (obs.where(F.col(M).isNotNull())
+                .groupBy("crop", "year").agg(exact_mean(M, 2).alias("avg_margin"),
+                                            F.min("year_int").alias("__y")))
+    w = Window.partitionBy("crop").orderBy(F.col("__y").asc_nulls_last(), "year")
+    return per_year.select(
+        "crop", "year", "avg_margin", F.lag("year").over(w).alias("previous_year"),
+        round_even(F.col("avg_margin") - F.lag("avg_margin").over(w), 2).alias("change"))
+
+
 # Reference SQL (DuckDB) over the input tables; tests compare the reports with it.
 
 def _obs_sql(select: str) -> str:
@@ -198,7 +217,7 @@ _R = sql_round_even
 _E = sql_exact_mean
 
 CROP_ANALYSIS_CORE = f"""
-  SELECT crop, category, {_R('avg(broker_margin_pct)', 2)} AS avg_margin,
+  SELECT crop, category, {_E('broker_margin_pct', 2)} AS avg_margin,
          {_R('max(broker_margin_pct)', 2)} AS max_margin,
          {_R('min(broker_margin_pct)', 2)} AS min_margin, count(broker_margin_pct) AS records,
          {_E('arrival_volume', 2)} AS avg_arrival, {_E('market_price', 2)} AS avg_price,
@@ -212,20 +231,20 @@ SELECT *, CAST(row_number() OVER (ORDER BY avg_margin DESC NULLS LAST, crop ASC,
 FROM ca""")
 
 SEASON_ANALYSIS_SQL = _obs_sql(f"""
-SELECT season, category, {_R('avg(broker_margin_pct)', 2)} AS avg_margin,
+SELECT season, category, {_E('broker_margin_pct', 2)} AS avg_margin,
        {_E('market_price', 2)} AS avg_price, {_E('msp', 2)} AS avg_msp,
        count(broker_margin_pct) AS records
 FROM obs GROUP BY season, category""")
 
 YEAR_TREND_SQL = _obs_sql(f"""
-SELECT year, category, {_R('avg(broker_margin_pct)', 2)} AS avg_margin,
+SELECT year, category, {_E('broker_margin_pct', 2)} AS avg_margin,
        {_E('msp', 2)} AS avg_msp, {_E('market_price', 2)} AS avg_price
 FROM obs GROUP BY year, category""")
 
 OVERVIEW_KPIS_SQL = _obs_sql(f"""
 SELECT count(*) AS total_records, count(DISTINCT crop) AS total_crops,
        coalesce(list_sort(list_distinct(list(year))), []) AS years_covered,
-       {_R('avg(broker_margin_pct)', 2)} AS avg_broker_margin,
+       {_E('broker_margin_pct', 2)} AS avg_broker_margin,
        {_R('max(broker_margin_pct)', 2)} AS max_broker_margin,
        {_R('min(broker_margin_pct)', 2)} AS min_broker_margin,
        {_R('CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE broker_margin_pct > 0) * 100.0 / count(*) END', 1)}
@@ -245,22 +264,23 @@ cb AS (
 SELECT *, CAST(row_number() OVER (ORDER BY avg_margin DESC, category) AS INTEGER) AS position
 FROM cb""")
 
-HEATMAP_MEANS_SQL = """
+HEATMAP_MEANS_SQL = f"""
 , hm AS (
-  SELECT crop, avg(broker_margin_pct) FILTER (WHERE season = 'Kharif') AS kharif,
-         avg(broker_margin_pct) FILTER (WHERE season = 'Rabi') AS rabi
+  SELECT crop,
+         {_E("CASE WHEN season = 'Kharif' THEN broker_margin_pct END", 2)} AS kharif,
+         {_E("CASE WHEN season = 'Rabi' THEN broker_margin_pct END", 2)} AS rabi
   FROM obs WHERE broker_margin_pct IS NOT NULL GROUP BY crop)"""
 
 CROP_SEASON_HEATMAP_SQL = _obs_sql(f"""{HEATMAP_MEANS_SQL}
-SELECT crop, coalesce({_R('kharif', 2)}, 0.0) AS kharif, coalesce({_R('rabi', 2)}, 0.0) AS rabi
+SELECT crop, coalesce(kharif, 0.0) AS kharif, coalesce(rabi, 0.0) AS rabi
 FROM hm""")
 
 HEATMAP_CELLS_CTE = f"""{HEATMAP_MEANS_SQL},
 cells AS (
-  SELECT crop, 'Kharif' AS season, coalesce({_R('kharif', 2)}, 0.0) AS margin,
+  SELECT crop, 'Kharif' AS season, coalesce(kharif, 0.0) AS margin,
          kharif IS NULL AS filled FROM hm
   UNION ALL
-  SELECT crop, 'Rabi', coalesce({_R('rabi', 2)}, 0.0), rabi IS NULL FROM hm)"""
+  SELECT crop, 'Rabi', coalesce(rabi, 0.0), rabi IS NULL FROM hm)"""
 
 HEATMAP_CELLS_SQL = _obs_sql(f"{HEATMAP_CELLS_CTE} SELECT * FROM cells")
 
@@ -321,7 +341,7 @@ SELECT file_name, line_no, season,
 FROM obs WHERE broker_margin_pct IS NOT NULL""")
 
 HEATMAP_MATRIX_SQL = _obs_sql(f"""{HEATMAP_MEANS_SQL},
-cells AS (SELECT crop, coalesce({_R('kharif', 2)}, 0.0) AS k, coalesce({_R('rabi', 2)}, 0.0) AS r
+cells AS (SELECT crop, coalesce(kharif, 0.0) AS k, coalesce(rabi, 0.0) AS r
           FROM hm)
 SELECT coalesce(list(crop ORDER BY crop), []) AS crops, ['Kharif', 'Rabi'] AS seasons,
        coalesce(list([k, r] ORDER BY crop), []) AS "values"
@@ -345,3 +365,13 @@ REPORT_TABLES_JSON_SQL = _report_counts_sql(
     [("crop_analysis", CROP_ANALYSIS_SQL), ("season_analysis", SEASON_ANALYSIS_SQL),
      ("year_trend", YEAR_TREND_SQL), ("heatmap_matrix", HEATMAP_MATRIX_SQL),
      ("overview_kpis", OVERVIEW_KPIS_SQL)], with_same=True)
+
+MARGIN_TREND_BY_CROP_SQL = _obs_sql(f"""
+, py AS (
+  SELECT crop, year, {_E('broker_margin_pct', 2)} AS avg_margin, min(year_int) AS y
+  FROM obs WHERE broker_margin_pct IS NOT NULL GROUP BY crop, year)
+SELECT crop, year, avg_margin,
+       lag(year) OVER (PARTITION BY crop ORDER BY y ASC NULLS LAST, year) AS previous_year,
+       {_R('avg_margin - lag(avg_margin) OVER (PARTITION BY crop ORDER BY y ASC NULLS LAST, year)', 2)}
+         AS change
+FROM py""")

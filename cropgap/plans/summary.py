@@ -96,3 +96,11 @@ def margin_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_notes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_notes(_obs(spark, folder))
+
+
+def report_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.report_quality_by_file(report_inputs(spark, folder))
+
+
+def margin_trend_by_crop(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.margin_trend_by_crop(_obs(spark, folder))

@@ -28,6 +28,8 @@ CASES = [
     (summary.msp_by_crop_year, reports.MSP_BY_CROP_YEAR_SQL),
     (summary.margin_bands, reports.MARGIN_BANDS_SQL),
     (summary.price_notes, reports.PRICE_NOTES_SQL),
+    (summary.report_quality_by_file, ingest.REPORT_QUALITY_BY_FILE_SQL),
+    (summary.margin_trend_by_crop, reports.MARGIN_TREND_BY_CROP_SQL),
 ]
 
 

@@ -129,3 +129,14 @@ def test_saved_model_scores_identically(spark, planted):
     cols = [*schemas.OBS_KEY, *schemas.FEATURES, "is_test"]
     assert sorted(map(tuple, again.select(*cols).collect())) == \
         sorted(map(tuple, prep.wide.select(*cols).collect()))
+
+
+def test_sampled_importance_stays_within_bound(spark, small_dir):
+    from cropgap.plans import modeling
+    full = {r.feature: r for r in modeling.permutation_importance(spark, small_dir).collect()}
+    part = {r.feature: r for r in modeling.sampled_permutation_importance(spark, small_dir).collect()}
+    for f, r in full.items():
+        assert abs(part[f].importance - r.importance) <= 0.05 + 0.1 * abs(r.importance)
+    ranked = sorted(full.values(), key=lambda r: r.rank)
+    if ranked[0].importance - ranked[1].importance > 0.1:
+        assert min(part.values(), key=lambda r: r.rank).feature == ranked[0].feature

@@ -151,7 +151,9 @@ def evaluate(spec: ModelSpec, model: PipelineModel, features: DataFrame, cv: Dat
     test = F.col("is_test")
     row = scored.agg(*_conditional_error_aggs(~test, "train"),
                      *_conditional_error_aggs(test, "test")).first().asDict()
-    cvrow = cv.agg(F.avg("r2").alias("cv_r2"), F.stddev_pop("r2").alias("cv_std")).first()
+    # Cross-validated figures summarise the fold values as reported (4 places).
+    fold_r2 = round_even("r2", 4)
+    cvrow = cv.agg(F.avg(fold_r2).alias("cv_r2"), F.stddev_pop(fold_r2).alias("cv_std")).first()
 
     def r2(tag):
         sse, sst = row[f"sse_{tag}"], row[f"sst_{tag}"]

@@ -38,3 +38,15 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     folder = data_dir(scale)
     assert_same(query(spark, folder), folder, sql)
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    from cropgap.plans.training import observation_table
+
+    obs = observation_table(spark, data_dir("sf0.001"))
+    shuffled = obs.repartition(11, "crop").sortWithinPartitions("msp")
+    for build in (reports.crop_analysis, reports.overview_kpis, reports.heatmap_cells,
+                  reports.msp_by_crop_year, reports.load_profile):
+        a = sorted(map(repr, build(obs).collect()))
+        b = sorted(map(repr, build(shuffled).collect()))
+        assert a == b, build.__name__

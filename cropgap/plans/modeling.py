@@ -127,7 +127,7 @@ def train_price_models(spark: SparkSession, folder: str) -> DataFrame:
     t = _trained(spark, folder)
     board = training.leaderboard(spark, t)
     board.write.mode("overwrite").parquet(f"{t.model_path}/leaderboard")
-    training_summary(spark, folder).write.mode("overwrite").parquet(f"{t.model_path}/summary")
+    training_summary(spark, folder)
     return spark.read.parquet(f"{t.model_path}/leaderboard")
 
 
@@ -170,9 +170,11 @@ def training_summary(spark: SparkSession, folder: str) -> DataFrame:
            r["train_rows"], r["test_rows"], r["train_rows"] + r["test_rows"], schemas.TARGET,
            params)
     out = spark.createDataFrame([row], SUMMARY_SCHEMA)
-    return out.select(*[round_even(c, 2 if c.startswith(("mae", "rmse")) else 4).alias(c)
+    out = out.select(*[round_even(c, 2 if c.startswith(("mae", "rmse")) else 4).alias(c)
                         if c.startswith(("r2", "mae", "rmse", "cv")) else F.col(c)
                         for c in out.columns])
+    out.write.mode("overwrite").parquet(f"{t.model_path}/summary")
+    return spark.read.schema(out.schema).parquet(f"{t.model_path}/summary")
 
 
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,8 +259,17 @@ def top_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explain_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance (the written permutation importance) and sampled contribution points.
+
+    Writes the contribution report and the combined explanation next to the model.
+    """
     t = _trained(spark, folder)
-    report = training.explain_model(spark, t)
+    imp = permutation_importance(spark, folder)
+    points = explain.contribution_points(explain.sample_contributions(
+        t.prepared.wide, explain.model_scorer(t.primary_model)))
+    points.write.mode("overwrite").parquet(f"{t.model_path}/contributions")
+    points = spark.read.parquet(f"{t.model_path}/contributions")
+    report = training.explanation_report(imp, points)
     path = f"{t.model_path}/explanation"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

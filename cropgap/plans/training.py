@@ -196,6 +196,15 @@ def leaderboard(spark: SparkSession, t: Trained) -> DataFrame:
     return models.rank_leaderboard(models.leaderboard_frame(spark, t.results))
 
 
+def explanation_report(importance: DataFrame, points: DataFrame) -> DataFrame:
+    """Per feature: importance, std, position and the sampled contribution points."""
+    empty = F.array().cast("array<struct<shap_value:double,feature_val:double>>")
+    return (importance.join(points, "feature", "left")
+            .select("feature", "importance", "std", F.col("rank").alias("position"),
+                    F.coalesce("n_points", F.lit(0)).alias("n_points"),
+                    F.coalesce("points", empty).alias("points")))
+
+
 def explain_model(spark: SparkSession, t: Trained, repeats: int = 30, n_points: int = 80,
                   seed: int = 42, fraction: float = 1.0) -> DataFrame:
     """Per feature: permutation importance, position and sampled contribution points."""
@@ -203,8 +212,4 @@ def explain_model(spark: SparkSession, t: Trained, repeats: int = 30, n_points:
     scorer = explain.model_scorer(t.primary_model)
     imp = explain.permutation_importance(feats, scorer, repeats, seed, fraction)
     pts = explain.contribution_points(explain.sample_contributions(feats, scorer, n_points, seed))
-    return (imp.join(pts, "feature", "left")
-            .select("feature", "importance", "std", F.col("rank").alias("position"),
-                    F.coalesce("n_points", F.lit(0)).alias("n_points"),
-                    F.coalesce("points", F.array().cast(
-                        "array<struct<shap_value:double,feature_val:double>>")).alias("points")))
+    return explanation_report(imp, pts)

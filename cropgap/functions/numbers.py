@@ -108,8 +108,8 @@ def exact_mean(c, places: int) -> Column:
     return exact_mean_rounded(exact_sum(c), F.count(col_(c)), places)
 
 
-# The same rules as DuckDB SQL text, used by the reference queries that test
-# the Spark operators.
+# The same rules as DuckDB SQL text, used by the SQL statements that test the
+# Spark operators.
 
 def sql_strip(expr: str) -> str:
     return f"regexp_replace({expr}, '{STRIP_PATTERN}', '', 'g')"

@@ -34,24 +34,23 @@ class ModelSpec:
     params: dict = field(default_factory=dict, hash=False, compare=False)
 
 
-# The primary boosted-tree settings of the original training run: 1000 trees,
-# learning rate 0.05, depth 8, at least 3 rows per leaf, 80% row and feature
-# sampling, seed 42. The forest has 500 trees of depth 10 with every feature
-# considered at each split.
-REFERENCE_BOOSTED = dict(maxIter=1000, stepSize=0.05, maxDepth=8, minInstancesPerNode=3,
-                         subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42, maxBins=64)
-REFERENCE_FOREST = dict(numTrees=500, maxDepth=10, featureSubsetStrategy="all", bootstrap=True,
-                        seed=42, maxBins=64)
+# The full-size settings: boosted trees with 1000 trees, learning rate 0.05,
+# depth 8, at least 3 rows per leaf, 80% row and feature sampling, seed 42; a
+# forest of 500 trees of depth 10 with every feature considered at each split.
+FULL_BOOSTED = dict(maxIter=1000, stepSize=0.05, maxDepth=8, minInstancesPerNode=3,
+                    subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42, maxBins=64)
+FULL_FOREST = dict(numTrees=500, maxDepth=10, featureSubsetStrategy="all", bootstrap=True,
+                   seed=42, maxBins=64)
 LINEAR = dict(solver="normal", regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
 
 # A lighter preset with the same structure, for tests and interactive runs.
-LIGHT_BOOSTED = dict(REFERENCE_BOOSTED, maxIter=25, stepSize=0.25, maxDepth=5)
-LIGHT_FOREST = dict(REFERENCE_FOREST, numTrees=25, maxDepth=8)
+LIGHT_BOOSTED = dict(FULL_BOOSTED, maxIter=25, stepSize=0.25, maxDepth=5)
+LIGHT_FOREST = dict(FULL_FOREST, numTrees=25, maxDepth=8)
 
 PRESETS = {
-    "reference": [ModelSpec("boosted_trees", "boosted_trees", REFERENCE_BOOSTED),
-                  ModelSpec("random_forest", "random_forest", REFERENCE_FOREST),
-                  ModelSpec("linear_regression", "linear_regression", LINEAR)],
+    "full": [ModelSpec("boosted_trees", "boosted_trees", FULL_BOOSTED),
+             ModelSpec("random_forest", "random_forest", FULL_FOREST),
+             ModelSpec("linear_regression", "linear_regression", LINEAR)],
     "light": [ModelSpec("boosted_trees", "boosted_trees", LIGHT_BOOSTED),
               ModelSpec("random_forest", "random_forest", LIGHT_FOREST),
               ModelSpec("linear_regression", "linear_regression", LINEAR)],

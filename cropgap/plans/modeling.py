@@ -2,7 +2,7 @@
 
 Queries that share a fitted model reuse the one fitted for the folder in
 this session (see :mod:`cropgap.plans.training`). ``PRESET`` selects the
-model settings: 'light' by default, 'reference' for the original sizes.
+model settings: 'light' by default, 'full' for the full-size settings.
 """
 
 from __future__ import annotations

@@ -33,26 +33,31 @@ def build_session(master: str = "local[*]", app: str = "cropgap", shuffle_partit
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh temporary folder of its own.
+    It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set
+    on the context). Only a local-mode session with neither gets a fresh
+    temporary folder of its own.
     """
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         try:
-            base = spark.conf.get("spark.checkpoint.dir")
+            base = spark.conf.get("spark.checkpoint.dir", None)
         except Exception:
             base = None
+    current = sc.getCheckpointDir()
     if base:
-        spark.sparkContext.setCheckpointDir(base)
+        if current is None:
+            sc.setCheckpointDir(base)
         return base.rstrip("/")
-    key = spark.sparkContext.applicationId
+    key = sc.applicationId
     if key in _LOCAL_WORK:
         return _LOCAL_WORK[key]
-    if not spark.sparkContext.master.startswith("local"):
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     base = tempfile.mkdtemp(prefix="cropgap-")
-    spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
+    sc.setCheckpointDir(os.path.join(base, "checkpoints"))
     _LOCAL_WORK[key] = base
     return base
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cropgap import schemas
 from cropgap.operators import ingest, reports
 from cropgap.plans import modeling, training
-from cropgap.session import stable_path
+from cropgap.session import run_path
 from cropgap.sources import files
 from cropgap.sources.tables import report_inputs
 
@@ -26,7 +26,7 @@ def ingest_season_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of listed lines that give no observation, written and read back."""
-    path = stable_path(spark, "quarantine", "report_lines")
+    path = run_path(spark, folder, "quarantine", "report_lines")
     ingest.reject_report_lines(report_inputs(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.schema("file_name string, line_no int, reason string").parquet(path)
 
@@ -80,7 +80,7 @@ def write_reports(spark: SparkSession, named: dict[str, DataFrame], base: str) -
 
 def publish_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
     obs = training.observation_table(spark, folder)
-    return write_reports(spark, summary_reports(obs), stable_path(spark, "reports", "parquet"))
+    return write_reports(spark, summary_reports(obs), run_path(spark, folder, "reports", "parquet"))
 
 
 def json_reports(obs: DataFrame) -> dict[str, DataFrame]:
@@ -97,7 +97,7 @@ def json_reports(obs: DataFrame) -> dict[str, DataFrame]:
 def report_tables_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write each report as JSON Lines and read it back with its declared schema."""
     obs = training.observation_table(spark, folder)
-    base = stable_path(spark, "reports", "json")
+    base = run_path(spark, folder, "reports", "json")
     out = []
     for name, df in json_reports(obs).items():
         written = spark.read.schema(df.schema).parquet(_materialise(spark, df, f"{base}/{name}.src"))

@@ -23,6 +23,9 @@ from cropgap.sources import files
 
 PRESET = os.environ.get("CROPGAP_MODEL_PRESET", "light")
 KEY = schemas.OBS_KEY
+# Tables written in this session; later calls read them instead of rewriting
+# files that earlier results still read.
+_WRITTEN: set = set()
 
 
 def _trained(spark: SparkSession, folder: str) -> training.Trained:
@@ -205,11 +208,13 @@ def tree_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """The scored table, written under the work folder and read back."""
+    """The scored table, written once per session under the work folder and read back."""
     t = _trained(spark, folder)
-    model, _, _ = training.load_model(spark, t.model_path)
     path = stable_path(spark, "scored", os.path.basename(t.model_path))
-    training.scored_observations(t, model).write.mode("overwrite").parquet(path)
+    if path not in _WRITTEN:
+        model, _, _ = training.load_model(spark, t.model_path)
+        training.scored_observations(t, model).write.mode("overwrite").parquet(path)
+        _WRITTEN.add(path)
     return spark.read.schema(schemas.SCORED).parquet(path)
 
 
@@ -234,9 +239,6 @@ def predictions_head(spark: SparkSession, folder: str, n: int = 120) -> DataFram
                                              "market_price", "predicted_market_price", "msp"]])
 
 
-_WRITTEN: set = set()
-
-
 def permutation_importance(spark: SparkSession, folder: str, repeats: int = 30,
                            fraction: float = 1.0) -> DataFrame:
     """Permutation importance of the primary model, written once per session and reused."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cropgap.operators import explorer, reports
 from cropgap.operators import requests as req
 from cropgap.plans import modeling, training
-from cropgap.session import stable_path
+from cropgap.session import run_path
 from cropgap.sources.tables import read_table, report_inputs
 
 
@@ -22,13 +22,13 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     checked = req.validate(_requests(spark, folder))
-    quarantine(spark, checked, "price_requests")
+    quarantine(spark, folder, checked, "price_requests")
     return checked.select("request_id", "valid", "errors")
 
 
-def quarantine(spark: SparkSession, checked: DataFrame, name: str) -> str:
+def quarantine(spark: SparkSession, folder: str, checked: DataFrame, name: str) -> str:
     """Write the invalid requests with their faults; reruns replace the table."""
-    path = stable_path(spark, "quarantine", name)
+    path = run_path(spark, folder, "quarantine", name)
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(path)
     return path
 
@@ -49,9 +49,9 @@ def encode_request_labels(spark: SparkSession, folder: str) -> DataFrame:
 def _score_table(spark: SparkSession, folder: str, requests: DataFrame, name: str) -> DataFrame:
     model, codes, state = _saved_state(spark, folder)
     checked = req.validate(requests)
-    quarantine(spark, checked, name)
+    quarantine(spark, folder, checked, name)
     scored = req.score(checked.where("valid"), model, codes, state)
-    path = stable_path(spark, "scored_requests", name)
+    path = run_path(spark, folder, "scored_requests", name)
     scored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

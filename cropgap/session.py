@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -70,3 +71,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def stable_path(spark: SparkSession, *parts: str) -> str:
     """A fixed path under the work folder; reruns replace what is there."""
     return "/".join([work_dir(spark), *parts])
+
+
+def run_path(spark: SparkSession, folder: str, *parts: str) -> str:
+    """A fixed path for one application's outputs from one data folder.
+
+    Reruns in the same application replace what is there; other applications
+    and other input folders never share it.
+    """
+    key = hashlib.sha1(f"{spark.sparkContext.applicationId}|{folder}".encode()).hexdigest()[:16]
+    return stable_path(spark, "runs", key, *parts)

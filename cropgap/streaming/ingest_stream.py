@@ -10,14 +10,12 @@ offsets let a restarted query resume without losing or repeating rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cropgap import schemas
 from cropgap.operators import ingest
 from cropgap.operators.lookups import require_unique_keys
-from cropgap.session import stable_path
+from cropgap.session import run_path
 from cropgap.sources.tables import read_table
 
 
@@ -52,9 +50,8 @@ def start_ingest(spark: SparkSession, folder: str, sink: str, checkpoint: str,
 
 def stream_ingest_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming ingest until the available lines are read; return the sink's table."""
-    key = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    sink = stable_path(spark, "streams", key, "observations")
-    checkpoint = stable_path(spark, "streams", key, "observations_checkpoint")
+    sink = run_path(spark, folder, "streams", "observations")
+    checkpoint = run_path(spark, folder, "streams", "observations_checkpoint")
     query = start_ingest(spark, folder, sink, checkpoint)
     query.awaitTermination()
     return spark.read.schema(schemas.OBSERVATIONS).parquet(sink)

@@ -11,14 +11,14 @@ before, so a restart never duplicates rows.
 
 from __future__ import annotations
 
-import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cropgap import schemas
 from cropgap.operators import requests as req
 from cropgap.plans import modeling, training
-from cropgap.session import stable_path
+from cropgap.session import run_path
 
 RESULT_SCHEMA = (
     "request_id bigint, crop string, category string, season string, year string, "
@@ -59,9 +59,9 @@ def start_scoring(spark: SparkSession, folder: str, model_path: str, out: str, c
 def stream_score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole request stream that is available, then return every result row."""
     t = modeling._trained(spark, folder)
-    key = hashlib.sha1((folder + t.model_path).encode()).hexdigest()[:12]
-    out = stable_path(spark, "streams", key, "scored_requests")
-    checkpoint = stable_path(spark, "streams", key, "scored_requests_checkpoint")
+    model_key = os.path.basename(t.model_path)
+    out = run_path(spark, folder, "streams", model_key, "scored_requests")
+    checkpoint = run_path(spark, folder, "streams", model_key, "scored_requests_checkpoint")
     query = start_scoring(spark, folder, t.model_path, out, checkpoint)
     query.awaitTermination()
     results = spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results")

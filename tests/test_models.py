@@ -140,3 +140,10 @@ def test_sampled_importance_stays_within_bound(spark, small_dir):
     ranked = sorted(full.values(), key=lambda r: r.rank)
     if ranked[0].importance - ranked[1].importance > 0.1:
         assert min(part.values(), key=lambda r: r.rank).feature == ranked[0].feature
+
+
+def test_every_preset_builds_its_estimators():
+    for name in ("full", "light"):
+        for spec in models.preset(name):
+            stages = models.estimator(spec).getStages()
+            assert stages[-1].getOrDefault("predictionCol") == "predicted_market_price"

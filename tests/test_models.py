@@ -142,7 +142,7 @@ def test_sampled_importance_stays_within_bound(spark, small_dir):
         assert min(part.values(), key=lambda r: r.rank).feature == ranked[0].feature
 
 
-def test_every_preset_builds_its_estimators():
+def test_every_preset_builds_its_estimators(spark):
     for name in ("full", "light"):
         for spec in models.preset(name):
             stages = models.estimator(spec).getStages()

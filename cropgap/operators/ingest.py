@@ -112,6 +112,12 @@ def reject_report_lines(inputs: ReportInputs) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def count_missing_files(lines: DataFrame, manifest: DataFrame) -> int:
+    """How many listed files have no lines; reads only the file-name column of the lines."""
+    arrived = lines.select("file_name").distinct()
+    return manifest.select("file_name").join(arrived, "file_name", "left_anti").count()
+
+
 def missing_report_files(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Listed files with no lines ('missing') and files with lines that are not listed ('unlisted').
 

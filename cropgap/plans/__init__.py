@@ -1,0 +1,2 @@
+"""Entry points taking (spark, data folder) and the jobs that write their outputs.
+"""

@@ -55,8 +55,7 @@ def write_observations(spark: SparkSession, folder: str, path: str) -> DataFrame
     """
     inp = report_inputs(spark, folder)
     require_unique_keys(inp.manifest, inp.categories, inp.diesel)
-    missing = ingest.missing_report_files(inp.lines, inp.manifest) \
-        .where(F.col("problem") == "missing").count()
+    missing = ingest.count_missing_files(inp.lines, inp.manifest)
     if missing:
         log.warning("%d listed report files have no lines", missing)
     obs = ingest.observations(inp, check_keys=False)

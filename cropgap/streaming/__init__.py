@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: report lines into observations, and request scoring.
+"""

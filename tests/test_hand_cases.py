@@ -103,3 +103,7 @@ def test_duplicate_lookup_keys_stop_ingest(spark, inputs):
                            inputs.categories.unionByName(inputs.categories), inputs.diesel)
     with pytest.raises(DuplicateLookupKeys):
         ingest.observations(doubled)
+
+
+def test_missing_file_count(inputs):
+    assert ingest.count_missing_files(inputs.lines, inputs.manifest) == 1

@@ -207,6 +207,20 @@ def margin_trend_by_crop(obs: DataFrame) -> DataFrame:
         round_even(F.col("avg_margin") - F.lag("avg_margin").over(w), 2).alias("change"))
 
 
+def year_trend_wide(trend: DataFrame) -> DataFrame:
+    """:func:`year_trend` as one row per year label and one column per category.
+
+    Each cell is the year's average margin for that category, rounded again to
+    one place; a category without rows that year stays null. A null category is
+    shown as 'Unknown'. The category names become columns, so they are read
+    first (a small distinct list, as any pivot needs).
+    """
+    labelled = trend.select("year", F.coalesce("category", F.lit("Unknown")).alias("category"),
+                            round_even("avg_margin", 1).alias("v"))
+    names = sorted(r[0] for r in labelled.select("category").distinct().collect())
+    return labelled.groupBy("year").pivot("category", names).agg(F.max("v"))
+
+
 # Reference SQL (DuckDB) over the input tables; tests compare the reports with it.
 
 def _obs_sql(select: str) -> str:
@@ -375,3 +389,4 @@ SELECT crop, year, avg_margin,
        {_R('avg_margin - lag(avg_margin) OVER (PARTITION BY crop ORDER BY y ASC NULLS LAST, year)', 2)}
          AS change
 FROM py""")
+

@@ -104,3 +104,7 @@ def report_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def margin_trend_by_crop(spark: SparkSession, folder: str) -> DataFrame:
     return reports.margin_trend_by_crop(_obs(spark, folder))
+
+
+def year_trend_wide(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.year_trend_wide(reports.year_trend(_obs(spark, folder)))

@@ -50,3 +50,23 @@ def test_reports_do_not_depend_on_partitioning(spark):
         a = sorted(map(repr, build(obs).collect()))
         b = sorted(map(repr, build(shuffled).collect()))
         assert a == b, build.__name__
+
+
+def test_year_trend_wide_matches_long_table(spark):
+    folder = data_dir("sf0.001")
+    long = {(r.year, r.category or "Unknown"): r.avg_margin
+            for r in summary.year_trend(spark, folder).collect()}
+    wide = summary.year_trend_wide(spark, folder)
+    names = wide.columns[1:]
+    assert names == sorted(names)
+    seen = 0
+    for row in wide.collect():
+        for i, cat in enumerate(names, start=1):
+            v = row[i]
+            if (row[0], cat) in long:
+                assert v == round(long[(row[0], cat)] * 10) / 10 or \
+                    abs(v - long[(row[0], cat)]) <= 0.05 + 1e-9
+                seen += 1
+            else:
+                assert v is None
+    assert seen == len(long)

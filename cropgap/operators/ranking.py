@@ -64,6 +64,6 @@ def rank_rows(df: DataFrame, order: list, by: list[str] | None = None,
     if not by:
         return indexed.withColumn(name, (F.col(_G) + 1).cast("int")).drop(_G)
     starts = indexed.groupBy(*by).agg(F.min(_G).alias("__start"))
-    joined = indexed.join(broadcast_if_small(starts), by, "left") if by else indexed
+    joined = indexed.join(broadcast_if_small(starts), by, "left")
     return (joined.withColumn(name, (F.col(_G) - F.col("__start") + 1).cast("int"))
             .drop(_G, "__start"))

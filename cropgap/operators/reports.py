@@ -141,14 +141,20 @@ def heatmap_matrix_cells(matrix: DataFrame) -> DataFrame:
 
 
 def load_profile(obs: DataFrame) -> DataFrame:
-    """Rows, distinct dimension values, margin and price range per year label and in total."""
-    return obs.rollup("year").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("crop").alias("crops"),
-        F.count_distinct("category").alias("categories"),
-        F.count_distinct("season").alias("seasons"),
-        F.min(M).alias("min_margin"), F.max(M).alias("max_margin"),
-        F.min("market_price").alias("min_price"), F.max("market_price").alias("max_price"))
+    """Rows, distinct dimension values, margin and price range per year label and in total.
+
+    The total row (year null) comes from a global aggregate, so it is present
+    even when there are no observations.
+    """
+    def aggs():
+        return [F.count(F.lit(1)).alias("records"), F.count_distinct("crop").alias("crops"),
+                F.count_distinct("category").alias("categories"),
+                F.count_distinct("season").alias("seasons"),
+                F.min(M).alias("min_margin"), F.max(M).alias("max_margin"),
+                F.min("market_price").alias("min_price"), F.max("market_price").alias("max_price")]
+    per_year = obs.groupBy("year").agg(*aggs())
+    total = obs.agg(*aggs()).select(F.lit(None).cast("string").alias("year"), "*")
+    return per_year.unionByName(total)
 
 
 def dimension_values(obs: DataFrame, dimensions: list[str]) -> DataFrame:

@@ -107,3 +107,11 @@ def test_duplicate_lookup_keys_stop_ingest(spark, inputs):
 
 def test_missing_file_count(inputs):
     assert ingest.count_missing_files(inputs.lines, inputs.manifest) == 1
+
+
+def test_empty_observations_give_a_total_row(spark, inputs):
+    obs = ingest.observations(inputs).limit(0)
+    rows = reports.load_profile(obs).collect()
+    assert [(r.year, r.records, r.crops, r.min_margin) for r in rows] == [(None, 0, 0, None)]
+    k = reports.overview_kpis(obs).first()
+    assert (k.total_records, k.total_crops, k.years_covered, k.pct_above_msp) == (0, 0, [], None)

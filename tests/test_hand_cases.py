@@ -115,3 +115,10 @@ def test_empty_observations_give_a_total_row(spark, inputs):
     assert [(r.year, r.records, r.crops, r.min_margin) for r in rows] == [(None, 0, 0, None)]
     k = reports.overview_kpis(obs).first()
     assert (k.total_records, k.total_crops, k.years_covered, k.pct_above_msp) == (0, 0, [], None)
+
+
+def test_empty_heatmap(spark, inputs):
+    obs = ingest.observations(inputs).limit(0)
+    m = reports.heatmap_matrix(reports.crop_season_heatmap(obs)).collect()
+    assert [(r.crops, r.seasons, r["values"]) for r in m] == [([], ["Kharif", "Rabi"], [])]
+    assert reports.heatmap_extremes(reports.heatmap_cells(obs)).count() == 0

@@ -147,3 +147,16 @@ def test_every_preset_builds_its_estimators(spark):
         for spec in models.preset(name):
             stages = models.estimator(spec).getStages()
             assert stages[-1].getOrDefault("predictionCol") == "predicted_market_price"
+
+
+def test_refitting_with_the_same_seed_gives_the_same_predictions(planted):
+    prep = planted[0]
+    train = prep.wide.where(~F.col("is_test"))
+    for spec in FAST[:2]:
+        a = models.predict(models.fit(spec, train), prep.wide).select(*schemas.OBS_KEY, "predicted_market_price")
+        b = models.predict(models.fit(spec, train), prep.wide).select(*schemas.OBS_KEY, "predicted_market_price")
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    lo, hi = train.agg(F.min("market_price"), F.max("market_price")).first()
+    forest = models.predict(models.fit(FAST[1], train), prep.wide)
+    assert forest.where((F.col("predicted_market_price") < lo - 1e-9)
+                        | (F.col("predicted_market_price") > hi + 1e-9)).count() == 0

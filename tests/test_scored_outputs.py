@@ -57,3 +57,18 @@ def test_training_job_reruns_equal(spark, small_dir):
     again = _rows(jobs.run_training_job(spark, small_dir), ["file_name", "line_no", "season",
                                                            "predicted_market_price"])
     assert first == again
+
+
+def test_least_squares_residuals_are_orthogonal(spark, small_dir):
+    from cropgap import schemas
+    lin = modeling.train_linear_regression(spark, small_dir).where("not is_test")
+    feats = modeling.build_feature_table(spark, small_dir)
+    rows = lin.join(feats, ["file_name", "line_no", "season", "is_test"])
+    r = F.col("market_price") - F.col("predicted_market_price")
+    aggs = [F.sum(r).alias("r"), F.sum(F.abs("market_price")).alias("s")]
+    aggs += [F.sum(r * F.col(f)).alias(f) for f in schemas.FEATURES]
+    aggs += [F.sum(F.abs(F.col("market_price") * F.col(f))).alias(f"{f}_s") for f in schemas.FEATURES]
+    got = rows.agg(*aggs).first()
+    assert abs(got["r"]) <= 1e-6 * got["s"]
+    for f in schemas.FEATURES:
+        assert abs(got[f]) <= 1e-6 * max(got[f"{f}_s"], 1.0)

@@ -42,3 +42,13 @@ def test_every_fault_is_listed(spark):
     assert got[2] == (False, ["bad_arrival_volume", "bad_diesel_price", "bad_year", "zero_msp"])
     assert got[3] == (False, ["bad_diesel_price"])
     assert got[4] == (False, ["bad_arrival_volume", "bad_diesel_price", "bad_msp"])
+
+
+def test_unchanged_requests_score_as_sent(spark, small_dir):
+    from cropgap.plans import serving
+    filled = serving.autofill_and_score_requests(spark, small_dir).where(~F.col("autofilled"))
+    plain = serving.score_price_requests(spark, small_dir)
+    cols = ["request_id", "predicted_market_price", "predicted_margin", "confidence_note"]
+    a = {r.request_id: tuple(r) for r in filled.select(*cols).collect()}
+    b = {r.request_id: tuple(r) for r in plain.select(*cols).collect()}
+    assert a and all(b[k] == v for k, v in a.items())

@@ -70,3 +70,16 @@ def test_year_trend_wide_matches_long_table(spark):
             else:
                 assert v is None
     assert seen == len(long)
+
+
+def test_every_listed_line_is_observed_or_rejected(spark):
+    from cropgap.operators import ingest as ingest_ops
+    from cropgap.sources.tables import report_inputs
+
+    folder = data_dir("odd")
+    inp = report_inputs(spark, folder)
+    listed = ingest_ops.listed_lines(inp.lines, inp.manifest).select("file_name", "line_no")
+    observed = summary.observations(spark, folder).select("file_name", "line_no").distinct()
+    rejected = summary.reject_report_lines(spark, folder).select("file_name", "line_no")
+    assert observed.join(rejected, ["file_name", "line_no"]).count() == 0
+    assert observed.count() + rejected.count() == listed.count()

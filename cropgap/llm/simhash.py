@@ -22,7 +22,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropgap.llm.common import read_corpus_table, written
@@ -122,17 +122,23 @@ def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[tuple[list
     return best[1]
 
 
-def _probe_keys(fingerprint: Column, plan: list[tuple[list[int], int]]) -> Column:
-    """All keys that a fingerprint looks under, as ``(key, own)``; ``own`` marks its own value in a part."""
-    keys = []
-    for i, (bits, threshold) in enumerate(plan):
-        value = F.lit(i).cast("long") * F.lit(1 << 40)
-        for at, bit in enumerate(bits):
-            value = value + F.shiftleft(F.shiftright(fingerprint, bit).bitwiseAND(F.lit(1).cast("long")), at)
-        flips = [sum(1 << b for b in c) for k in range(threshold + 1) for c in combinations(range(len(bits)), k)]
-        keys += [F.struct(value.bitwiseXOR(F.lit(f).cast("long")).alias("key"), F.lit(f == 0).alias("own"))
-                 for f in flips]
-    return F.array(*keys)
+def _probe(plan: list[tuple[list[int], int]]):
+    """All keys that fingerprints look under, as ``(key, fingerprint, own)``; ``own`` marks a fingerprint's own key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("fingerprint")
+            prints = column.to_numpy()
+            for part, (bits, threshold) in enumerate(plan):
+                value = np.full(len(prints), part << 40, np.int64)
+                for at, bit in enumerate(bits):
+                    value |= (prints >> bit & 1) << at
+                for flips in (c for k in range(threshold + 1) for c in combinations(range(len(bits)), k)):
+                    keys = value ^ sum(1 << b for b in flips)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), column, pa.array(np.full(len(keys), not flips))],
+                                                     ["key", "fingerprint", "own"])
+
+    return run
 
 
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -262,8 +268,7 @@ def fingerprint_links(prints: DataFrame, distance: int = 4, block: int = BLOCK)
     total = prints.count()
     sample = prints.orderBy(F.xxhash64("fingerprint")).limit(PLAN_SAMPLE).collect()
     plan = plan_parts(np.array([r["fingerprint"] for r in sample], np.int64).view(np.uint64), total, distance)
-    rows = (prints.select("fingerprint", F.explode(_probe_keys(F.col("fingerprint"), plan)).alias("p"))
-            .select("p.key", "fingerprint", "p.own")
+    rows = (prints.select("fingerprint").mapInArrow(_probe(plan), "key long, fingerprint long, own boolean")
             .repartition("key").sortWithinPartitions("key"))
     found = written(rows.mapInArrow(_key_links(distance, block), _LINKS), "simhash-links")
     within = found.where("b IS NOT NULL").select("a", "b")

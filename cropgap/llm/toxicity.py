@@ -170,7 +170,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) ->
     sample = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = train((b.column("text"), b.column("toxic").to_numpy()) for b in text_slices(batches))
@@ -178,7 +178,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) ->
             "bias": [model.bias], "weight": [model.weight.astype("<f4").tobytes()],
             "factor": [model.factor.astype("<f4").tobytes()], "bits": [model.bits]})
 
-    got = rows.repartition(1).mapInArrow(fit, "bias double, weight binary, factor binary, bits long").first()
+    # The order of the steps decides the weights, so the one task sorts its rows.
+    rows = rows.repartition(1).sortWithinPartitions("doc_id", "text").select("text", "toxic")
+    got = rows.mapInArrow(fit, "bias double, weight binary, factor binary, bits long").first()
+    if got is None:
+        return train(iter(()))
     weight = np.frombuffer(bytes(got["weight"]), "<f4")
     return ToxicityModel(got["bits"], got["bias"], weight,
                          np.frombuffer(bytes(got["factor"]), "<f4").reshape(len(weight), -1))

@@ -59,6 +59,14 @@ def parse_integer_text(c) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
+def parse_clamped_integer(c) -> Column:
+    """Like :func:`parse_integer_text`, with values beyond the int range at its nearer end."""
+    t = strip_space(c)
+    wide = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("double"))
+    clamped = F.least(F.greatest(wide, F.lit(-2.0 ** 31)), F.lit(2.0 ** 31 - 1))
+    return F.when(wide.isNotNull(), clamped).cast("int")
+
+
 def price_deviation(price, msp) -> Column:
     """Percent by which a price sits above (or below) its support price; null for a zero MSP."""
     return F.try_divide(col_(price) - col_(msp), col_(msp)) * F.lit(100.0)
@@ -76,6 +84,8 @@ def round_even(c, places: int) -> Column:
 
 
 EXACT_SCALE = 6
+# Below this, billions of values can be summed and scaled within 38 digits.
+LARGEST_EXACT = 1e15
 
 
 def exact_sum(c) -> Column:
@@ -104,8 +114,14 @@ def exact_mean_rounded(total, count, places: int) -> Column:
 
 
 def exact_mean(c, places: int) -> Column:
-    """Aggregate: the exact decimal mean of ``c`` rounded to ``places`` with ties to even."""
-    return exact_mean_rounded(exact_sum(c), F.count(col_(c)), places)
+    """Aggregate: the exact decimal mean of ``c`` rounded to ``places`` with ties to even.
+
+    A group with a value too large for the decimal sum takes the mean of doubles.
+    """
+    c = col_(c)
+    fits = F.abs(c) < F.lit(LARGEST_EXACT)
+    exact = exact_mean_rounded(exact_sum(F.when(fits, c)), F.count(F.when(fits, c)), places)
+    return F.when(F.max(F.abs(c)) >= F.lit(LARGEST_EXACT), F.avg(c)).otherwise(exact)
 
 
 # The same rules as DuckDB SQL text, used by the SQL statements that test the

@@ -13,7 +13,7 @@ VERDICT_AT_OR_ABOVE = "At or above support price."
 
 def whole_rupees(c) -> Column:
     """A price rounded to whole rupees, ties to even, written without separators."""
-    return round_even(c, 0).cast("decimal(38,0)").cast("string")
+    return F.format_string("%.0f", round_even(c, 0))
 
 
 def one_decimal(c) -> Column:

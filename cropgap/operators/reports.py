@@ -196,35 +196,33 @@ def price_notes(obs: DataFrame) -> DataFrame:
 
 
 def margin_trend_by_crop(obs: DataFrame) -> DataFrame:
-    """Per crop and year label: mean margin and its change from the crop's previous year.
+    """Per crop and year: mean margin and its change from the year before.
 
-    The change is the difference of the two rounded means, as displayed. Years
-    are ordered by their leading integer, then by label. The window is
-    partitioned by crop, so a group holds one row per year of one crop.
+    Labels of one year (``2021`` and ``2021-22``) count together. The change is
+    the difference of the two rounded means, as displayed, and null when the
+    crop has no mean for the year before. Rows without a year are left out.
     """
     from pyspark.sql import Window
 
-    per_year = (obs.where(F.col(M).isNotNull())
-                .groupBy("crop", "year").agg(exact_mean(M, 2).alias("avg_margin"),
-                                            F.min("year_int").alias("__y")))
-    w = Window.partitionBy("crop").orderBy(F.col("__y").asc_nulls_last(), "year")
+    per_year = (obs.where(F.col(M).isNotNull() & F.col("year_int").isNotNull())
+                .groupBy("crop", "year_int").agg(exact_mean(M, 2).alias("avg_margin")))
+    w = Window.partitionBy("crop").orderBy("year_int")
+    follows = F.lag("year_int").over(w) == F.col("year_int") - 1
     return per_year.select(
-        "crop", "year", "avg_margin", F.lag("year").over(w).alias("previous_year"),
-        round_even(F.col("avg_margin") - F.lag("avg_margin").over(w), 2).alias("change"))
+        "crop", "year_int", "avg_margin",
+        F.when(follows, round_even(F.col("avg_margin") - F.lag("avg_margin").over(w), 2)).alias("change"))
 
 
 def year_trend_wide(trend: DataFrame) -> DataFrame:
-    """:func:`year_trend` as one row per year label and one column per category.
+    """:func:`year_trend` as one row per year label with its categories' margins.
 
-    Each cell is the year's average margin for that category, rounded again to
-    one place; a category without rows that year stays null. A null category is
-    shown as 'Unknown'. The category names become columns, so they are read
-    first (a small distinct list, as any pivot needs).
+    ``categories`` lists ``(category, avg_margin)`` by name, the margin rounded
+    again to one place. Names that differ only in case stay apart. A null
+    category is shown as 'Unknown'.
     """
-    labelled = trend.select("year", F.coalesce("category", F.lit("Unknown")).alias("category"),
-                            round_even("avg_margin", 1).alias("v"))
-    names = sorted(r[0] for r in labelled.select("category").distinct().collect())
-    return labelled.groupBy("year").pivot("category", names).agg(F.max("v"))
+    cell = F.struct(F.coalesce("category", F.lit("Unknown")).alias("category"),
+                    round_even("avg_margin", 1).alias("avg_margin"))
+    return trend.groupBy("year").agg(F.array_sort(F.collect_list(cell)).alias("categories"))
 
 
 # Reference SQL (DuckDB) over the input tables; tests compare the reports with it.
@@ -388,11 +386,8 @@ REPORT_TABLES_JSON_SQL = _report_counts_sql(
 
 MARGIN_TREND_BY_CROP_SQL = _obs_sql(f"""
 , py AS (
-  SELECT crop, year, {_E('broker_margin_pct', 2)} AS avg_margin, min(year_int) AS y
-  FROM obs WHERE broker_margin_pct IS NOT NULL GROUP BY crop, year)
-SELECT crop, year, avg_margin,
-       lag(year) OVER (PARTITION BY crop ORDER BY y ASC NULLS LAST, year) AS previous_year,
-       {_R('avg_margin - lag(avg_margin) OVER (PARTITION BY crop ORDER BY y ASC NULLS LAST, year)', 2)}
-         AS change
-FROM py""")
+  SELECT crop, year_int, {_E('broker_margin_pct', 2)} AS avg_margin
+  FROM obs WHERE broker_margin_pct IS NOT NULL AND year_int IS NOT NULL GROUP BY crop, year_int)
+SELECT a.crop, a.year_int, a.avg_margin, {_R('a.avg_margin - b.avg_margin', 2)} AS change
+FROM py a LEFT JOIN py b ON a.crop IS NOT DISTINCT FROM b.crop AND b.year_int = a.year_int - 1""")
 

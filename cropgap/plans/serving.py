@@ -34,8 +34,7 @@ def quarantine(spark: SparkSession, folder: str, checked: DataFrame, name: str)
 
 
 def _saved_state(spark: SparkSession, folder: str):
-    t = modeling._trained(spark, folder)
-    return training.load_model(spark, t.model_path)
+    return training.load_model(spark, training.saved_model(spark, folder, modeling.PRESET))
 
 
 def encode_request_labels(spark: SparkSession, folder: str) -> DataFrame:

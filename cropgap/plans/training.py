@@ -22,18 +22,21 @@ from cropgap import schemas
 from cropgap.operators import explain, features, ingest, models
 from cropgap.operators.features import FeatureState
 from cropgap.operators.lookups import require_unique_keys
-from cropgap.session import stable_path
+from cropgap.session import input_version, is_written, stable_path
 from cropgap.sources.tables import report_inputs
 
 log = logging.getLogger(__name__)
 
+MODEL_INPUTS = "{report_lines,report_manifest,crop_categories,diesel_prices}"
+
 _PREPARED: dict = {}
 _TRAINED: dict = {}
 
 
 def _key(spark: SparkSession, *parts) -> str:
-    text = "|".join([spark.sparkContext.applicationId, *map(str, parts)])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    """Names what is built from a data folder (the first part): changed input files give another name."""
+    version = input_version(spark, parts[0], MODEL_INPUTS)
+    return hashlib.sha1("|".join([version, *map(str, parts)]).encode()).hexdigest()[:16]
 
 
 @dataclass
@@ -66,24 +69,21 @@ def write_observations(spark: SparkSession, folder: str, path: str) -> DataFrame
     return back
 
 
-_OBSERVED: dict = {}
-
-
 def observation_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The observation table of a folder, ingested and written once per session."""
-    key = _key(spark, folder)
-    if key not in _OBSERVED:
-        path = stable_path(spark, "observations", key)
-        _OBSERVED[key] = write_observations(spark, folder, path)
-    return _OBSERVED[key]
+    """The observation table of a folder, ingested and written once for each state of its input."""
+    path = stable_path(spark, "observations", _key(spark, folder))
+    if not is_written(spark, path):
+        return write_observations(spark, folder, path)
+    return spark.read.schema(schemas.OBSERVATIONS).parquet(path)
 
 
 def prepare(spark: SparkSession, folder: str, seed: int = features.DEFAULT_SEED) -> Prepared:
     """Observations, fitted feature state and the encoded rows, cached per session and folder."""
-    key = _key(spark, folder, seed)
+    name = _key(spark, folder, seed)
+    key = (spark.sparkContext.applicationId, name)
     if key in _PREPARED:
         return _PREPARED[key]
-    base = stable_path(spark, "prepared", key)
+    base = stable_path(spark, "prepared", name)
     obs = observation_table(spark, folder)
     codes, state = features.fit_feature_state(obs, seed)
     state.set_aside = features.count_set_aside(obs)
@@ -154,13 +154,14 @@ def fit_settings(spark: SparkSession, prep: Prepared, specs: list, seed: int,
 def train(spark: SparkSession, folder: str, preset: str = "light",
           seed: int = features.DEFAULT_SEED) -> Trained:
     """Fit the preset's settings, save the primary model with its fitted state."""
-    key = _key(spark, folder, preset, seed)
+    name = _key(spark, folder, preset, seed)
+    key = (spark.sparkContext.applicationId, name)
     if key in _TRAINED:
         return _TRAINED[key]
     prep = prepare(spark, folder, seed)
     specs = models.preset(preset)
     fitted, cv, results = fit_settings(spark, prep, specs, seed)
-    path = stable_path(spark, "models", key)
+    path = stable_path(spark, "models", name)
     save_model(spark, path, fitted[models.PRIMARY], prep)
     t = Trained(prepared=prep, specs=specs, models=fitted, cv=cv, results=results,
                 primary=models.PRIMARY, model_path=path)
@@ -168,6 +169,14 @@ def train(spark: SparkSession, folder: str, preset: str = "light",
     return t
 
 
+def saved_model(spark: SparkSession, folder: str, preset: str = "light",
+                seed: int = features.DEFAULT_SEED) -> str:
+    """Path of the primary model for a folder's present input; trains only if no run has saved one."""
+    path = stable_path(spark, "models", _key(spark, folder, preset, seed))
+    # The feature state is written last.
+    return path if is_written(spark, f"{path}/state/feature_state") else train(spark, folder, preset, seed).model_path
+
+
 def save_model(spark: SparkSession, path: str, model: PipelineModel, prep: Prepared) -> None:
     """The primary pipeline plus label codes, median and scaling bounds, in one folder."""
     model.write().overwrite().save(f"{path}/pipeline")

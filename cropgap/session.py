@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_WORK = {}
 
@@ -73,11 +74,28 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), *parts])
 
 
+def input_version(spark: SparkSession, folder: str, tables: str = "*") -> str:
+    """A digest of the table files' paths, sizes and modification times; their contents are not read.
+
+    ``tables`` is a glob of table names.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{folder.rstrip('/')}/{tables}.parquet").select("path", "length", "modificationTime"))
+    row = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("*"), F.sum("length"), F.sum(row)).first()
+    return hashlib.sha1("|".join(map(str, (folder, *found))).encode()).hexdigest()[:16]
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` and finished."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def run_path(spark: SparkSession, folder: str, *parts: str) -> str:
-    """A fixed path for one application's outputs from one data folder.
+    """A fixed path for the outputs from one state of a data folder.
 
-    Reruns in the same application replace what is there; other applications
-    and other input folders never share it.
+    Reruns replace or resume what is there; changed input files lead to a new path.
     """
-    key = hashlib.sha1(f"{spark.sparkContext.applicationId}|{folder}".encode()).hexdigest()[:16]
+    key = input_version(spark, folder)
     return stable_path(spark, "runs", key, *parts)

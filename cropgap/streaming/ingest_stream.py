@@ -22,9 +22,8 @@ from cropgap.sources.tables import read_table
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """``report_lines`` of a folder as a file stream with the declared schema."""
     return (spark.readStream.schema(schemas.REPORT_LINES)
-            .option("pathGlobFilter", "report_lines*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/report_lines*.parquet"))
 
 
 def observations_stream(lines: DataFrame, manifest: DataFrame, categories: DataFrame,

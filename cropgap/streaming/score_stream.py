@@ -29,9 +29,8 @@ RESULT_SCHEMA = (
 
 def request_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(schemas.PRICE_REQUESTS)
-            .option("pathGlobFilter", "price_requests*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/price_requests*.parquet"))
 
 
 def start_scoring(spark: SparkSession, folder: str, model_path: str, out: str, checkpoint: str,
@@ -47,7 +46,7 @@ def start_scoring(spark: SparkSession, folder: str, model_path: str, out: str, c
         checked.where("valid") \
             .transform(lambda v: req.score(v, model, codes, state)) \
             .write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
-        checked.where("not valid").select("request_id", "errors") \
+        checked.where("not valid") \
             .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
     writer = (unique.writeStream.foreachBatch(score_batch)
@@ -58,11 +57,11 @@ def start_scoring(spark: SparkSession, folder: str, model_path: str, out: str, c
 
 def stream_score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole request stream that is available, then return every result row."""
-    t = modeling._trained(spark, folder)
-    model_key = os.path.basename(t.model_path)
+    model_path = training.saved_model(spark, folder, modeling.PRESET)
+    model_key = os.path.basename(model_path)
     out = run_path(spark, folder, "streams", model_key, "scored_requests")
     checkpoint = run_path(spark, folder, "streams", model_key, "scored_requests_checkpoint")
-    query = start_scoring(spark, folder, t.model_path, out, checkpoint)
+    query = start_scoring(spark, folder, model_path, out, checkpoint)
     query.awaitTermination()
     results = spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results")
     return results.select(*[f.split(" ")[0] for f in RESULT_SCHEMA.split(", ")])

@@ -1,6 +1,7 @@
 """Ingest and summary reports against their reference SQL, on the small and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 from oracle import assert_same, data_dir
 
 from cropgap.operators import ingest, reports
@@ -52,24 +53,42 @@ def test_reports_do_not_depend_on_partitioning(spark):
         assert a == b, build.__name__
 
 
-def test_year_trend_wide_matches_long_table(spark):
+def test_year_trend_wide_matches_long_table(spark, tmp_path):
     folder = data_dir("sf0.001")
     long = {(r.year, r.category or "Unknown"): r.avg_margin
             for r in summary.year_trend(spark, folder).collect()}
-    wide = summary.year_trend_wide(spark, folder)
-    names = wide.columns[1:]
-    assert names == sorted(names)
-    seen = 0
-    for row in wide.collect():
-        for i, cat in enumerate(names, start=1):
-            v = row[i]
-            if (row[0], cat) in long:
-                assert v == round(long[(row[0], cat)] * 10) / 10 or \
-                    abs(v - long[(row[0], cat)]) <= 0.05 + 1e-9
-                seen += 1
-            else:
-                assert v is None
-    assert seen == len(long)
+    summary.year_trend_wide(spark, folder).write.parquet(str(tmp_path / "wide"))
+    wide = {(r.year, c.category): c.avg_margin
+            for r in spark.read.parquet(str(tmp_path / "wide")).collect() for c in r.categories}
+    assert wide.keys() == long.keys()
+    assert all(abs(v - long[k]) <= 0.05 + 1e-9 for k, v in wide.items())
+
+
+def test_margin_trend_joins_labels_of_a_year_and_skips_gaps(spark):
+    rows = [("a", 2020, 1.0), ("a", 2021, 2.0), ("a", 2021, 4.0), ("a", 2023, 9.0)]
+    obs = spark.createDataFrame(rows, "crop string, year_int int, broker_margin_pct double")
+    got = [(r.year_int, r.avg_margin, r.change)
+           for r in reports.margin_trend_by_crop(obs).orderBy("year_int").collect()]
+    assert got == [(2020, 1.0, None), (2021, 3.0, 2.0), (2023, 9.0, None)]
+
+
+def test_huge_finite_values_pass_through(spark):
+    from cropgap.functions.numbers import exact_mean
+    from cropgap.functions.text import price_note
+
+    df = spark.createDataFrame([(1e40, 1e40), (5.0, 5.0)], "p double, m double")
+    assert df.agg(exact_mean("p", 2).alias("v")).first().v == 5e39
+    notes = [r.n for r in df.select(price_note("p", "m", F.lit(0.0)).alias("n")).collect()]
+    assert notes[1].startswith("Price Rs 5 per quintal") and len(notes[0]) > 100
+
+
+def test_large_page_sizes_are_clamped(spark):
+    from cropgap.operators.explorer import explorer_args
+
+    asked = spark.createDataFrame([(1, "2", "3000000000", None, None)],
+                                  "query_id long, page string, page_size string, sort_by string, sort_dir string")
+    row = explorer_args(asked).first()
+    assert (row.page, row.page_size) == (2, 100)
 
 
 def test_every_listed_line_is_observed_or_rejected(spark):

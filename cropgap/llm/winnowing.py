@@ -82,23 +82,24 @@ def edited_text(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-def _as_string(hashes: np.ndarray) -> str:
-    return hashes.astype(">u4").tobytes().hex()
+def _as_bytes(hashes: np.ndarray) -> bytes:
+    return hashes.astype(">u4").tobytes()
 
 
-_RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+# Digests stay binary until the end, which halves what is written between the steps.
+_RESULT = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
            "near_edited double, near_next double")
 
 
 def _compare(doc_id: int | None, text: str, kept: np.ndarray, following: str, next_kept: np.ndarray) -> tuple:
     edited = edited_text(text, following)
     edited_kept = winnow(edited)[0]
-    return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), _as_string(kept), _as_string(edited_kept),
+    return (doc_id, len(text), hashlib.sha256(edited.encode()).digest(), _as_bytes(kept), _as_bytes(edited_kept),
             likeness(kept, edited_kept), likeness(kept, next_kept))
 
 
 def _table(rows: list[tuple], edge: tuple = (None, None, None)) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string()]
+    kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 3, pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string()]
     names = [c.split()[0] for c in _RESULT.split(", ")] + ["part", "first_text", "last_text"]
     columns = list(zip(*[(*r, *edge) for r in rows])) or [()] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -150,7 +151,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
             yield _table(rows).select(range(7))
 
     names = [c.split()[0] for c in _RESULT.split(", ")]
-    return done.where("part IS NULL").select(names).unionByName(meets.mapInArrow(compare_edges, _RESULT))
+    whole = done.where("part IS NULL").select(names).unionByName(meets.mapInArrow(compare_edges, _RESULT))
+    return whole.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ each task encodes the words that it has not met before and looks up the rest.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropgap.llm.common import read_corpus_table, text_slices
-from cropgap.llm.words import WordEncoder
+from cropgap.llm.words import WordEncoder, process_encoder
 
 
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
@@ -26,10 +27,14 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     An input column named ``ids`` is replaced.
     """
     docs = docs.drop("ids")
+    name = hashlib.sha256(model).digest()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make() -> WordEncoder:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        encoder = WordEncoder(lambda words: processor.encode(words, num_threads=1), keep_spaces=True)
+        return WordEncoder(lambda words: processor.encode(words, num_threads=1), keep_spaces=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = process_encoder(name, make)
         for batch in text_slices(batches):
             ids, many = encoder.encode(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(many)], pa.int32()), pa.array(ids, pa.int32()))

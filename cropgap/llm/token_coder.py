@@ -5,7 +5,8 @@ and checksum, so a damaged block costs no other. Within a block, the order-2
 model predicts the id that last followed the same two ids, the order-1 model the
 one that last followed the same id. Each has a share of the code range that
 follows how often its recent predictions of equal confidence were right. What
-neither predicts is coded with the order-0 frequencies of the shard.
+neither predicts has the rest of the range, split by the order-0 frequencies of
+the shard.
 
 All blocks of a shard advance together, one id at a time, so each step is a few
 numpy operations over as many lanes as there are blocks.
@@ -21,126 +22,112 @@ import zlib
 
 import numpy as np
 
-MAGIC = 0x31434D54
+MAGIC = 0x32434D54
 BLOCK = 2048
-_SELECT, _LITERAL = 16, 20  # bits of the two code totals
-_SLOTS = 1 << 10
+_SHARES = 12  # bits of the total that predictions share
+_SLOTS = 1 << 9
+_LOW, _HIGH = 1 << 8, (1 << 15) - (1 << 8)  # bounds of a prediction's rate, of 2^15
 _U = np.uint64
+_WORD = _U(32)
 
 
 class _Models:
-    """The order-1 and order-2 predictions of every lane, and how well they do."""
+    """The order-2 and order-1 predictions of every lane, and how well they do.
+
+    Arrays have a row for each of the two orders. Symbols are numbered from 1,
+    and 0 stands for no prediction.
+    """
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.last = np.zeros((2, lanes), np.int64)
-        # Predicted id + 1 and its confidence, for each order and hashed context.
-        self.seen = np.zeros((2, lanes, _SLOTS), np.int32)
-        self.sure = np.zeros((2, lanes, _SLOTS), np.int8)
-        # Share of right predictions by order and confidence, of 2^15; at 0 nothing was predicted.
-        self.right = np.full((2, lanes, 4), 1 << 13, np.int64)
+        rows = np.arange(2 * lanes).reshape(2, lanes)
+        self.contexts, self.kinds = rows * _SLOTS, rows * 8
+        # By context: the predicted symbol times 8, plus its confidence of 1 to 4.
+        self.seen = np.zeros(2 * lanes * _SLOTS, np.int32)
+        # By confidence: the share of right predictions, of 2^15.
+        self.rates = np.full(2 * lanes * 8, 1 << 13)
+        self.rates[::8] = _LOW
+        self.at, self.before = self.contexts, np.zeros(lanes, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Predictions of order 2 and 1 (-1: none) and their shares of the select range."""
-        one, two = self.last
-        self.at = ((two * 40503 + one * 30011) % 65521 % _SLOTS, one * 40503 % 65521 % _SLOTS)
-        first, second = (self.seen[o, self.lane, self.at[o]].astype(np.int64) - 1 for o in (0, 1))
-        self.level = [self.sure[o, self.lane, self.at[o]] for o in (0, 1)]
-        p, q = (np.where(x >= 0, self.right[o, self.lane, self.level[o]], 0) for o, x in ((0, first), (1, second)))
-        q = np.where(second == first, 0, q)
-        # At least a sixteenth of the range is left for ids that neither predicts.
-        room = (1 << _SELECT) - (1 << _SELECT - 4)
-        p = np.minimum(p * 2, room)
-        return first, second, p, np.minimum(q * 2, room - p)
-
-    def learn(self, ids: np.ndarray) -> None:
-        for o in (0, 1):
-            at, level = self.at[o], self.level[o]
-            known = self.seen[o, self.lane, at]
-            hit = known == ids + 1
-            right = self.right[o, self.lane, level]
-            self.right[o, self.lane, level] = np.where(known > 0, right + (((hit.astype(np.int64) << 15) - right) >> 4), right).clip(64, (1 << 15) - 64)
-            self.sure[o, self.lane, at] = np.where(hit, np.minimum(level + 1, 3), 0)
-            self.seen[o, self.lane, at] = ids + 1
-        self.last = np.stack([ids, self.last[0]])
-
-
-class _Range:
-    """Carry-free range coding of many lanes with 64-bit ranges and 32-bit code words."""
-
-    def __init__(self, lanes: int):
-        self.low = np.zeros(lanes, _U)
-        self.range = np.full(lanes, 0xFFFFFFFFFFFFFFFF, _U)
-
-    def narrow(self, who: np.ndarray, start: np.ndarray, size: np.ndarray, bits: int) -> np.ndarray:
-        """Narrow to ``start .. start + size`` of ``2^bits``; the lanes whose first code word is settled."""
-        unit = self.range[who] >> _U(bits)
-        low = self.low[who] + unit * start.astype(_U)
-        wide = unit * size.astype(_U)
-        settled = ((low ^ (low + wide - _U(1))) >> _U(32)) == 0
-        # A range that has become narrow across a word's boundary gives up its upper part.
-        narrow = ~settled & (wide < _U(1 << 28))
-        wide[narrow] = _U(1 << 32) - (low[narrow] & _U(0xFFFFFFFF))
-        out = settled | narrow
-        self.low[who], self.range[who] = low, wide
-        return who[out]
-
-    def shift(self, who: np.ndarray) -> None:
-        self.low[who] <<= _U(32)
-        self.range[who] = np.minimum(self.range[who], _U(0xFFFFFFFF)) << _U(32)
+        """Predictions of order 2 and 1, and their shares of the range."""
+        seen = self.seen.take(self.at)
+        self.guess, self.level = seen >> 3, seen & 7
+        self.kind = self.kinds + self.level
+        # An order-1 prediction that repeats the order-2 one counts as none.
+        self.kind[1] -= self.level[1] * (self.guess[0] == self.guess[1])
+        self.rate = self.rates.take(self.kind)
+        p = self.rate[0] >> 15 - _SHARES
+        q = np.maximum(((1 << _SHARES) - p) * self.rate[1] >> 15, 1)
+        return *self.guess, p, q
+
+    def learn(self, symbols: np.ndarray) -> None:
+        hit = self.guess == symbols
+        rate = self.rate + ((_LOW + hit * (_HIGH - _LOW) - self.rate) >> 4)
+        # Order 1 is only asked where order 2 is wrong.
+        rate[1] = np.where(hit[0], self.rate[1], rate[1])
+        self.rates[self.kind] = rate
+        self.seen[self.at] = (symbols << 3) + (hit * np.minimum(self.level, 3) + 1)
+        own = symbols * 2654435761
+        self.at = (np.stack([own + 3 * self.before, own]) >> 14 & _SLOTS - 1) + self.contexts
+        self.before = own
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and frequencies of at least 1 that add up to the literal total."""
     symbols, counts = np.unique(ids, return_counts=True)
-    if len(symbols) > 1 << _LITERAL - 1:
+    if len(symbols) > 1 << 19:
         raise ValueError("more distinct ids than the code total can tell apart")
-    room = (1 << _LITERAL) - len(symbols)
-    sizes = 1 + counts * room // max(counts.sum(), 1)
+    total = 1 << _literal_bits(len(symbols))
+    sizes = 1 + counts * (total - len(symbols)) // max(counts.sum(), 1)
     if len(sizes):
-        sizes[counts.argmax()] += (1 << _LITERAL) - sizes.sum()
+        sizes[counts.argmax()] += total - sizes.sum()
     return symbols, sizes
 
 
+def _literal_bits(symbols: int) -> int:
+    return 18 if symbols <= 1 << 17 else 20
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """A shard of the ids (0 to 2^31 - 2), in order."""
     ids = np.asarray(ids, np.int64)
     lanes = -(-len(ids) // BLOCK)
-    lengths = np.minimum(BLOCK, len(ids) - BLOCK * np.arange(lanes))
     symbols, sizes = _frequencies(ids)
-    starts = np.cumsum(sizes) - sizes
-    padded = np.zeros(lanes * BLOCK, np.int64)
-    padded[:len(ids)] = ids
-    rows = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)
-    places = np.searchsorted(symbols, rows).clip(max=max(len(symbols) - 1, 0))
-    models, coder = _Models(lanes), _Range(lanes)
-    words = np.zeros((lanes, 2 * BLOCK + 2), "<u4")
-    used = np.zeros(lanes, np.int64)
-
-    def put(who: np.ndarray) -> None:
-        words[who, used[who]] = coder.low[who] >> _U(32)
-        used[who] += 1
-        coder.shift(who)
-
-    everyone = np.arange(lanes)
-    for step in range(BLOCK if lanes else 0):
-        # Only the last lane can be short; it goes on with padding that is not kept.
-        x = rows[step]
+    bits = _literal_bits(len(symbols))
+    # Symbol numbers by step and lane. Only the last lane can be short; it goes on with padding that is not kept.
+    rows = np.ones(lanes * BLOCK, np.int64)
+    rows[:len(ids)] = np.searchsorted(symbols, ids) + 1
+    rows = np.ascontiguousarray(rows.reshape(lanes, BLOCK).T)
+    size_of, start_of = np.r_[0, sizes], np.r_[0, np.cumsum(sizes) - sizes]
+    models = _Models(lanes)
+    low, span = np.zeros(lanes, _U), np.full(lanes, 0xFFFFFFFFFFFFFFFF, _U)
+    words, used = np.zeros((lanes, BLOCK + 2), "<u4"), np.zeros(lanes, np.int64)
+    for x in rows if lanes else ():
         first, second, p, q = models.predict()
-        by_first = x == first
-        by_second = ~by_first & (x == second) & (q > 0)
-        start = np.where(by_first, 0, np.where(by_second, p, p + q))
-        size = np.where(by_first, p, np.where(by_second, q, (1 << _SELECT) - p - q))
-        put(coder.narrow(everyone, start, size, _SELECT))
-        literal = np.flatnonzero(~by_first & ~by_second)
-        at = places[step, literal]
-        put(coder.narrow(literal, starts[at], sizes[at], _LITERAL))
+        rest, p, q = (1 << _SHARES) - p - q, p << bits, q << bits
+        by_first, by_second = x == first, x == second
+        start = np.where(by_first, 0, np.where(by_second, p, p + q + rest * start_of.take(x)))
+        size = np.where(by_first, p, np.where(by_second, q, rest * size_of.take(x)))
+        unit = span >> _U(_SHARES + bits)
+        step = unit * start.view(_U)
+        low += step
+        span = unit * size.view(_U)
+        carry, back = np.flatnonzero(low < step), 1
+        while len(carry):
+            words[carry, used[carry] - back] += 1
+            carry = carry[words[carry, used[carry] - back] == 0]
+            back += 1
+        full = np.flatnonzero(span < _U(1 << 32))
+        words[full, used[full]] = low[full] >> _WORD
+        used[full] += 1
+        low[full] <<= _WORD
+        span[full] <<= _WORD
         models.learn(x)
     for _ in range(2 if lanes else 0):
-        words[everyone, used] = coder.low >> _U(32)
+        words[np.arange(lanes), used] = low >> _WORD
         used += 1
-        coder.low <<= _U(32)
-    sums = [zlib.crc32(ids[i * BLOCK:i * BLOCK + n].astype("<u4").tobytes()) for i, n in enumerate(lengths)]
+        low <<= _WORD
+    sums = [zlib.crc32(ids[i:i + BLOCK].astype("<u4").tobytes()) for i in range(0, len(ids), BLOCK)]
     head = np.array([MAGIC, len(ids), lanes, len(symbols)], "<u4")
     index = np.stack([used, np.array(sums, np.int64)], 1) if lanes else np.zeros((0, 2))
     kept = np.arange(words.shape[1]) < used[:, None]
@@ -150,42 +137,46 @@ def encode_ids(ids: np.ndarray) -> bytes:
 def decode_ids(shard: bytes) -> np.ndarray:
     """The ids of a shard; a ``ValueError`` names the blocks whose checksum fails."""
     data = np.frombuffer(shard, "<u4").astype(np.int64)
-    magic, total, lanes, n = data[:4]
+    magic, total, lanes, n = data[:4].tolist()
     if magic != MAGIC:
         raise ValueError("not a token shard")
+    if not lanes:
+        return np.zeros(0, np.int64)
     symbols, sizes = data[4:4 + n], data[4 + n:4 + 2 * n]
     used, sums = data[4 + 2 * n:4 + 2 * n + 2 * lanes].reshape(-1, 2).T
-    code = np.r_[data[4 + 2 * n + 2 * lanes:], 0, 0].astype(_U)
+    words = data[4 + 2 * n + 2 * lanes:].astype(_U)
     at = np.cumsum(used) - used
-    starts = np.cumsum(sizes) - sizes
-    by_place = np.repeat(np.arange(n), sizes)
-    models, coder = _Models(lanes), _Range(lanes)
-    value = (code[at] << _U(32)) | code[at + 1] if lanes else np.zeros(0, _U)
-    at = at + 2
+    bits = _literal_bits(n)
+    size_of, start_of = np.r_[0, sizes], np.r_[0, np.cumsum(sizes) - sizes]
+    by_place = np.repeat(np.arange(1, n + 1), sizes)
+    models = _Models(lanes)
+    # The code's distance from the low end of the range.
+    code, span = (words[at] << _WORD) | words[at + 1], np.full(lanes, 0xFFFFFFFFFFFFFFFF, _U)
+    at += 2
     rows = np.zeros((BLOCK, lanes), np.int64)
-
-    def take(who: np.ndarray) -> None:
-        value[who] = (value[who] << _U(32)) | code[np.minimum(at[who], len(code) - 1)]
-        at[who] += 1
-        coder.shift(who)
-
-    everyone = np.arange(lanes)
-    for step in range(BLOCK if lanes else 0):
+    for x in rows:
         first, second, p, q = models.predict()
-        v = ((value - coder.low) // (coder.range >> _U(_SELECT))).astype(np.int64)
-        by_first, by_second = v < p, (v >= p) & (v < p + q)
-        start = np.where(by_first, 0, np.where(by_second, p, p + q))
-        size = np.where(by_first, p, np.where(by_second, q, (1 << _SELECT) - p - q))
-        take(coder.narrow(everyone, start, size, _SELECT))
-        x = np.where(by_first, first, second)
-        literal = np.flatnonzero(~by_first & ~by_second)
-        v = ((value[literal] - coder.low[literal]) // (coder.range[literal] >> _U(_LITERAL))).astype(np.int64)
-        place = by_place[np.minimum(v, (1 << _LITERAL) - 1)]
-        take(coder.narrow(literal, starts[place], sizes[place], _LITERAL))
-        x[literal] = symbols[place]
-        rows[step] = x
+        rest, p, q = (1 << _SHARES) - p - q, p << bits, q << bits
+        unit = span >> _U(_SHARES + bits)
+        place = (code // unit).view(np.int64)
+        by_first = place < p
+        x[:] = np.where(by_first, first, second)
+        start, size = np.where(by_first, 0, p), np.where(by_first, p, q)
+        place -= p + q
+        literal = np.flatnonzero(place >= 0)
+        share = rest[literal]
+        # Only a damaged code leads beyond the last place or word.
+        x[literal] = found = by_place.take(place[literal] // share, mode="clip")
+        start[literal] = (p + q)[literal] + share * start_of[found]
+        size[literal] = share * size_of[found]
+        code -= unit * start.view(_U)
+        span = unit * size.view(_U)
+        short = np.flatnonzero(span < _U(1 << 32))
+        code[short] = (code[short] << _WORD) | words.take(at[short], mode="clip")
+        at[short] += 1
+        span[short] <<= _WORD
         models.learn(x)
-    ids = rows.T.reshape(-1)[:total]
+    ids = symbols.take(rows.T.reshape(-1)[:total] - 1, mode="clip")
     bad = [i for i in range(lanes) if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK].astype("<u4").tobytes()) != sums[i]]
     if bad:
         raise ValueError(f"damaged blocks: {bad[:10]}")

@@ -8,6 +8,7 @@ The rows are written as Parquet, so any store that Spark writes to will do.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 from cropgap.llm.common import read_corpus_table, text_slices
 from cropgap.llm.token_coder import decode_ids, encode_ids
-from cropgap.llm.words import WordEncoder
+from cropgap.llm.words import WordEncoder, process_encoder
 from cropgap.session import fresh_path
 
 # Ids after which a shard is closed; a longer document has a shard of its own.
@@ -35,10 +36,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     the end id; null document ids come first.
     """
 
+    name = hashlib.sha256(tokenizer.encode()).digest()
+
+    def make() -> WordEncoder:
+        model = Tokenizer.from_str(tokenizer)
+        return WordEncoder(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = Tokenizer.from_str(tokenizer)
-        encoder = WordEncoder(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
+        encoder = process_encoder(name, make)
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
         part = shard = size = 0
 

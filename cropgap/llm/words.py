@@ -1,19 +1,21 @@
 """Token ids of whole texts, tokenizing each distinct word once.
 
 Both tokenizers used here never form a token across a single space, so a text's
-ids are its words' ids in order. Each task keeps the words that it has met.
+ids are its words' ids in order. Each Python process keeps the words that it has
+met, for all tasks that it runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words kept by a task before it starts anew.
-MOST_WORDS = 400_000
+# Words kept by a process before it starts anew.
+MOST_WORDS = 800_000
 
 
 class WordEncoder:
@@ -41,7 +43,7 @@ class WordEncoder:
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
             self._starts = np.r_[self._starts, self._starts[-1] + np.cumsum(sizes)]
-            self._ids = np.r_[self._ids, np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))]
+            self._ids = np.r_[self._ids, np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))]
         return np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +59,18 @@ class WordEncoder:
                 parts = pc.if_else(odd, whole, parts)
         words = pc.list_flatten(parts).dictionary_encode()
         place = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy(zero_copy_only=False)]
-        many = self._starts[place + 1] - self._starts[place]
-        ends = np.cumsum(many)
-        at = np.repeat(self._starts[place] - ends + many, many) + np.arange(ends[-1] if len(ends) else 0)
-        bounds = np.r_[0, ends][np.r_[0, np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))].astype(np.int64)]
-        return self._ids[at], np.diff(bounds)
+        lists = pa.LargeListArray.from_arrays(pa.array(self._starts), pa.array(self._ids)).take(pa.array(place))
+        ends = lists.offsets.to_numpy()
+        bounds = ends[np.r_[0, np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))].astype(np.int64)]
+        return lists.flatten().to_numpy(), np.diff(bounds)
+
+
+_KEPT: dict[bytes, WordEncoder] = {}
+
+
+def process_encoder(name: bytes, make: Callable[[], WordEncoder]) -> WordEncoder:
+    """This Python process's encoder of that name, made on first use; only the last one asked for is kept."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = make()
+    return _KEPT[name]

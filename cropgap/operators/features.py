@@ -123,13 +123,14 @@ def apply_state(encoded: DataFrame, state: FeatureState) -> DataFrame:
     return out
 
 
-def fit_feature_state(obs: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, FeatureState]:
+def fit_feature_state(obs: DataFrame, seed: int = DEFAULT_SEED,
+                      split: bool = True) -> tuple[DataFrame, FeatureState]:
     """Fit label codes (all observations), the arrival median (all observations) and the
-    scaling bounds (training rows with every feature present)."""
+    scaling bounds (training rows with every feature present; all such rows without ``split``)."""
     codes = label_code_tables(obs)
     median, _ = exact_median(obs, "arrival_volume")
     ok = usable(obs)
-    train = ok.where(~test_mark(seed))
+    train = ok.where(~test_mark(seed)) if split else ok
     aggs = []
     for src, _ in schemas.SCALED:
         aggs += [F.min(src).alias(f"{src}_lo"), F.max(src).alias(f"{src}_hi")]

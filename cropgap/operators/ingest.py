@@ -30,8 +30,11 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
 def listed_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Lines of files that the manifest lists, each once, tagged with the manifest's year label."""
-    listed = lines.join(manifest.select("file_name", "year"), "file_name", "inner")
-    return listed.dropDuplicates(["file_name", "line_no"])
+    return unique_lines(_with_year(lines, manifest))
+
+
+def _with_year(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    return lines.join(manifest.select("file_name", "year"), "file_name", "inner")
 
 
 def clean_numeric_cells(lines: DataFrame) -> DataFrame:
@@ -68,10 +71,14 @@ def unpivot_seasons(wide: DataFrame) -> DataFrame:
             .where(F.col("market_price").isNotNull() & (F.col("arrival_volume") > 0)))
 
 
-def observations_from(listed: DataFrame, categories: DataFrame, diesel: DataFrame) -> DataFrame:
-    """Observation rows from listed, de-duplicated lines (see :func:`observations`)."""
-    wide = _parsed_lines(listed).where(_is_data_line() & F.col("msp").isNotNull())
-    long = unpivot_seasons(wide)
+def priced_lines(listed: DataFrame) -> DataFrame:
+    """The parsed lines that name a crop and its support price."""
+    return _parsed_lines(listed).where(_is_data_line() & F.col("msp").isNotNull())
+
+
+def observations_from(priced: DataFrame, categories: DataFrame, diesel: DataFrame) -> DataFrame:
+    """Observation rows from de-duplicated :func:`priced_lines` (see :func:`observations`)."""
+    long = unpivot_seasons(priced)
     cats = categories.select("crop", F.col("category").alias("canonical_category"))
     long = join_lookup(long, cats, "crop")
     long = join_lookup(long, diesel.select("year", "diesel_price"), "year")
@@ -94,8 +101,10 @@ def observations(inputs: ReportInputs, check_keys: bool = True) -> DataFrame:
     """
     if check_keys:
         require_unique_keys(inputs.manifest, inputs.categories, inputs.diesel)
-    return observations_from(listed_lines(inputs.lines, inputs.manifest), inputs.categories,
-                             inputs.diesel)
+    # Copies of a line are exact, so lines are parsed and filtered before copies are dropped:
+    # only what is kept is shuffled.
+    priced = unique_lines(priced_lines(_with_year(inputs.lines, inputs.manifest)))
+    return observations_from(priced, inputs.categories, inputs.diesel)
 
 
 def reject_report_lines(inputs: ReportInputs) -> DataFrame:

@@ -15,6 +15,7 @@ from cropgap import schemas
 from cropgap.functions.numbers import exact_mean, round_even, sql_exact_mean, sql_round_even
 from cropgap.functions.text import price_note, signed_percent_label
 from cropgap.operators.ingest import OBSERVATIONS_CTE
+from cropgap.operators.lookups import broadcast_if_small
 from cropgap.operators.ranking import rank_rows
 
 M = "broker_margin_pct"
@@ -225,6 +226,56 @@ def year_trend_wide(trend: DataFrame) -> DataFrame:
     return trend.groupBy("year").agg(F.array_sort(F.collect_list(cell)).alias("categories"))
 
 
+def support_prices_by_crop(msp: DataFrame) -> DataFrame:
+    """:func:`msp_by_crop_year` with one row per crop: its ``(year, msp)`` pairs by year label."""
+    return msp.groupBy("crop").agg(F.array_sort(F.collect_list(F.struct("year", "msp"))).alias("prices"))
+
+
+def conflicting_support_prices(obs: DataFrame) -> DataFrame:
+    """Report lines whose support price differs from the usual one of their crop and year.
+
+    The usual price is the one on most lines, the lowest of several. A line
+    counts once, even with both seasons.
+    """
+    lines = obs.select("file_name", "line_no", "crop", "year_int", "msp").dropDuplicates(["file_name", "line_no"])
+    prices = lines.groupBy("crop", "year_int", "msp").agg(F.count("*").alias("n"))
+    usual = prices.groupBy(F.col("crop").alias("c"), F.col("year_int").alias("y")).agg(
+        F.max_by("msp", F.struct("n", -F.col("msp"))).alias("usual_msp"),
+        F.sum("n").alias("lines"), F.max("n").alias("usual_lines"))
+    same = (F.col("crop") == F.col("c")) & F.col("year_int").eqNullSafe(F.col("y"))
+    return lines.join(broadcast_if_small(usual), same).where("msp != usual_msp").drop("c", "y")
+
+
+def support_price_shortfall(obs: DataFrame) -> DataFrame:
+    """Per crop and year: quintals sold below the support price, and the rupees their sellers missed."""
+    volume = F.col("arrival_volume")
+    below = lambda c: F.coalesce(F.sum(F.when(F.col("market_price") < F.col("msp"), c)), F.lit(0.0))
+    totals = obs.groupBy("crop", "year_int").agg(
+        F.sum(volume).alias("arrival_volume"), below(volume).alias("below_volume"),
+        below((F.col("msp") - F.col("market_price")) * volume).alias("shortfall"))
+    return totals.select("crop", "year_int", "arrival_volume", "below_volume",
+                         (100 * F.col("below_volume") / volume).alias("below_pct"), "shortfall")
+
+
+def overview_document(kpis: DataFrame, drivers: DataFrame, trend: DataFrame, breakdown: DataFrame) -> DataFrame:
+    """The overview page as one row: headline figures, top two drivers, year trend and category breakdown.
+
+    The arguments are the results of :func:`overview_kpis`, ``top_drivers``,
+    :func:`year_trend` and :func:`category_breakdown`.
+    """
+    def driver(rank: int):
+        name = F.max(F.when((F.col("k") == 2) & (F.col("rank") == rank), F.col("feature")))
+        return drivers.agg(F.coalesce(name, F.lit(""))).scalar()
+
+    years = trend.agg(F.array_sort(F.collect_list(F.struct(
+        "year", F.col("category").isNull().alias("none"), "category", "avg_margin", "avg_msp", "avg_price"))).alias("v"))
+    categories = breakdown.agg(F.array_sort(F.collect_list(F.struct("position", "category", "avg_margin"))).alias("v"))
+    return kpis.select(
+        "*", driver(1).alias("top_driver_1"), driver(2).alias("top_driver_2"),
+        years.select(F.transform("v", lambda r: r.dropFields("none"))).scalar().alias("year_trend"),
+        categories.select(F.transform("v", lambda r: r.dropFields("position"))).scalar().alias("category_breakdown"))
+
+
 # Reference SQL (DuckDB) over the input tables; tests compare the reports with it.
 
 def _obs_sql(select: str) -> str:
@@ -391,3 +442,18 @@ MARGIN_TREND_BY_CROP_SQL = _obs_sql(f"""
 SELECT a.crop, a.year_int, a.avg_margin, {_R('a.avg_margin - b.avg_margin', 2)} AS change
 FROM py a LEFT JOIN py b ON a.crop IS NOT DISTINCT FROM b.crop AND b.year_int = a.year_int - 1""")
 
+CONFLICTING_SUPPORT_PRICES_SQL = _obs_sql("""
+, ln AS (SELECT DISTINCT file_name, line_no, crop, year_int, msp FROM obs),
+p AS (SELECT crop, year_int, msp, count(*) AS n FROM ln GROUP BY crop, year_int, msp),
+u AS (SELECT crop, year_int, arg_max(msp, (n, -msp)) AS usual_msp, CAST(sum(n) AS BIGINT) AS lines,
+             max(n) AS usual_lines FROM p GROUP BY crop, year_int)
+SELECT ln.*, usual_msp, lines, usual_lines
+FROM ln JOIN u ON ln.crop = u.crop AND ln.year_int IS NOT DISTINCT FROM u.year_int
+WHERE msp <> usual_msp""")
+
+SUPPORT_PRICE_SHORTFALL_SQL = _obs_sql("""
+, b AS (SELECT *, CASE WHEN market_price < msp THEN arrival_volume ELSE 0 END AS below FROM obs)
+SELECT crop, year_int, sum(arrival_volume) AS arrival_volume, sum(below) AS below_volume,
+       100 * sum(below) / sum(arrival_volume) AS below_pct,
+       sum((msp - market_price) * below) AS shortfall
+FROM b GROUP BY crop, year_int""")

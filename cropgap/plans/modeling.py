@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from cropgap import schemas
 from cropgap.functions.numbers import price_deviation, round_even
-from cropgap.operators import explain, features, models, stats
+from cropgap.operators import explain, features, models, reports, stats
+from cropgap.operators.metrics import error_aggs, metric_columns
 from cropgap.operators.metrics import regression_metrics as metrics_table
 from cropgap.operators.metrics import stand_in_price
+from cropgap.operators.ranking import rank_rows
 from cropgap.plans import training
-from cropgap.session import fresh_path, stable_path
+from cropgap.session import fresh_path, run_path, stable_path
 from cropgap.sources import files
 
 PRESET = os.environ.get("CROPGAP_MODEL_PRESET", "light")
@@ -275,3 +277,45 @@ def explain_price_model(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{t.model_path}/explanation"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def backtest_latest_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model, fitted on all earlier years, predicts the latest year's prices.
+
+    The predictions are written to the work folder and measured from there.
+    """
+    obs = features.usable(training.observation_table(spark, folder))
+    years = [r[0] for r in obs.select("year_int").distinct().orderBy(F.desc("year_int")).limit(2).collect()]
+    if len(years) < 2:
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
+    last = F.col("year_int") == years[0]
+    codes, state = features.fit_feature_state(obs.where(~last), split=False)
+    rows = features.apply_state(features.encode_labels(obs, codes, unseen_code=0), state)
+    path = run_path(spark, folder, "backtest", PRESET)
+    rows.write.mode("overwrite").parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    early, late = rows.where(~last), rows.where(last)
+    for spec in models.preset(PRESET):
+        predicted = models.predict(models.fit(spec, early), late)
+        predicted.select(*KEY, schemas.TARGET, models.PREDICTION).write.mode("overwrite").parquet(f"{path}/predictions/name={spec.name}")
+    measured = (spark.read.parquet(f"{path}/predictions").groupBy("name")
+                .agg(*error_aggs(schemas.TARGET, models.PREDICTION))
+                .select("name", F.lit(years[0]).cast("int").alias("test_year"), F.lit(early.count()).cast("long").alias("train_rows"),
+                        F.col("rows").alias("test_rows"), *metric_columns()))
+    return rank_rows(measured, [F.col("r2").desc(), F.col("name")])
+
+
+BACKTEST_SCHEMA = ("name string, test_year int, train_rows long, test_rows long, r2 double, mae double, "
+                   "rmse double, position int")
+
+
+def overview_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview page's document, written as one JSON record and read back."""
+    obs = training.observation_table(spark, folder)
+    drivers = (spark.createDataFrame([], "k int, rank int, feature string") if obs.isEmpty()
+               else top_drivers(spark, folder))
+    doc = reports.overview_document(reports.overview_kpis(obs), drivers, reports.year_trend(obs),
+                                    reports.category_breakdown(reports.crop_analysis(obs)))
+    path = run_path(spark, folder, "overview_document")
+    files.write_json_lines(doc, path)
+    return files.read_json_lines(spark, path, doc.schema)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropgap.operators import explorer, reports
+from cropgap.operators import explorer, features, models, reports
 from cropgap.operators import requests as req
+from cropgap.operators.lookups import join_lookup
 from cropgap.plans import modeling, training
 from cropgap.session import run_path
 from cropgap.sources.tables import read_table, report_inputs
@@ -38,9 +39,9 @@ def _saved_state(spark: SparkSession, folder: str):
 
 
 def encode_request_labels(spark: SparkSession, folder: str) -> DataFrame:
-    _, codes, state = _saved_state(spark, folder)
+    prep = training.prepare(spark, folder)
     valid = req.validate(_requests(spark, folder)).where("valid")
-    return req.encode(valid, codes, state).select(
+    return req.encode(valid, prep.codes, prep.state).select(
         "request_id", "crop_enc", "category_enc", "season_enc", "unseen_label", "year_int",
         "low_supply_active")
 
@@ -59,6 +60,24 @@ def score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _score_table(spark, folder, _requests(spark, folder), "price_requests")
 
 
+def request_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    prep = training.prepare(spark, folder)
+    return req.drift_by_month(_requests(spark, folder), prep.codes, prep.obs)
+
+
+def check_request_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions by a model of the reports before the first request, beside the prices reported later."""
+    valid = req.validate(_requests(spark, folder)).where("valid")
+    manifest = read_table(spark, folder, "report_manifest").select("file_name", F.col("received_at").alias("arrived"))
+    obs = join_lookup(training.observation_table(spark, folder), manifest, "file_name")
+    first = _requests(spark, folder).agg(F.unix_micros(F.min("received_at"))).first()[0]
+    known = obs.where(F.unix_micros("arrived") < F.lit(first)).drop("arrived")
+    codes, state = features.fit_feature_state(known)
+    rows = features.encoded_observations(known, codes, state).where("NOT is_test")
+    primary = next(s for s in models.preset(modeling.PRESET) if s.name == models.PRIMARY)
+    return req.later_market_prices(req.predict_requests(valid, models.fit(primary, rows), codes, state), obs)
+
+
 def _autofill(spark: SparkSession, folder: str) -> DataFrame:
     inp = report_inputs(spark, folder)
     msp = reports.msp_by_crop_year(training.observation_table(spark, folder))
@@ -91,3 +110,12 @@ def explorer_totals(spark: SparkSession, folder: str) -> DataFrame:
 def serve_explorer_queries(spark: SparkSession, folder: str) -> DataFrame:
     obs = training.observation_table(spark, folder)
     return explorer.serve_explorer_queries(obs, _explorer_requests(spark, folder))
+
+
+def serve_scored_explorer_queries(spark: SparkSession, folder: str) -> DataFrame:
+    scored = modeling.score_observations(spark, folder)
+    return explorer.serve_scored_explorer_queries(scored, _explorer_requests(spark, folder))
+
+
+def explorer_query_log_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return explorer.query_log_summary(_explorer_requests(spark, folder))

@@ -102,6 +102,18 @@ def report_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.report_quality_by_file(report_inputs(spark, folder))
 
 
+def support_prices_by_crop(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.support_prices_by_crop(msp_by_crop_year(spark, folder))
+
+
+def conflicting_support_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.conflicting_support_prices(_obs(spark, folder))
+
+
+def support_price_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.support_price_shortfall(_obs(spark, folder))
+
+
 def margin_trend_by_crop(spark: SparkSession, folder: str) -> DataFrame:
     return reports.margin_trend_by_crop(_obs(spark, folder))
 

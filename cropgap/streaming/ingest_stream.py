@@ -30,9 +30,10 @@ def observations_stream(lines: DataFrame, manifest: DataFrame, categories: DataF
                         diesel: DataFrame) -> DataFrame:
     """The streaming observation rows; the same rules as the batch ingest."""
     require_unique_keys(manifest, categories, diesel)
-    unique = lines.dropDuplicates(["file_name", "line_no"])
-    listed = unique.join(manifest.select("file_name", "year"), "file_name", "inner")
-    return ingest.observations_from(listed, categories, diesel)
+    listed = lines.join(manifest.select("file_name", "year"), "file_name", "inner")
+    # The state only holds keys of lines that can give an observation.
+    priced = ingest.priced_lines(listed).dropDuplicates(["file_name", "line_no"])
+    return ingest.observations_from(priced, categories, diesel)
 
 
 def start_ingest(spark: SparkSession, folder: str, sink: str, checkpoint: str,

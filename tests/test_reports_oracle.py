@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 from oracle import assert_same, data_dir
 
-from cropgap.operators import ingest, reports
-from cropgap.plans import jobs, summary
+from cropgap.operators import explorer, ingest, reports
+from cropgap.plans import jobs, serving, summary
 
 CASES = [
     (summary.observations, ingest.OBSERVATIONS_SQL),
@@ -31,6 +31,9 @@ CASES = [
     (summary.price_notes, reports.PRICE_NOTES_SQL),
     (summary.report_quality_by_file, ingest.REPORT_QUALITY_BY_FILE_SQL),
     (summary.margin_trend_by_crop, reports.MARGIN_TREND_BY_CROP_SQL),
+    (summary.conflicting_support_prices, reports.CONFLICTING_SUPPORT_PRICES_SQL),
+    (summary.support_price_shortfall, reports.SUPPORT_PRICE_SHORTFALL_SQL),
+    (serving.explorer_query_log_summary, explorer.QUERY_LOG_SUMMARY_SQL),
 ]
 
 

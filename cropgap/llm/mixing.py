@@ -1,106 +1,77 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling.
-
-Each source's documents are dealt into blocks. A source with share ``w`` must
-have its block ``i`` released at slot ``i / w`` and placed before ``(i + 1) / w``;
-giving each slot to the released block with the earliest deadline keeps every
-source within one block of its target at every point of the result.
-
-Weights are rounded to whole shares of a period, after which the order repeats.
-A block's slot is therefore arithmetic on one period's order, and no step goes
-through the corpus in sequence. No document is dropped or repeated: when a
-source runs out, the others go on with their weights among themselves.
+"""Interleaving sources to target weights.
+
+All sources are read at once, each at the speed of its weight, until they run out.
+At time ``t`` a source of weight ``w`` and ``n`` documents has given ``min(w * t, n)``
+of them, so the sum over all sources is the place in the mix that belongs to ``t``.
+It is linear between the times at which sources run out, and these are few:
+sources of equal weight and size share one. A document's place is therefore
+arithmetic on its place within its source, and no step goes through the corpus in
+sequence. No document is dropped or repeated, weights are never rounded, and every
+source keeps its own however many there are.
+
+A document's place within its source is chosen by hashes: one names its block, whose
+documents are counted, and another its place among those.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropgap.llm.common import read_corpus_table
-
-PERIOD = 1000
-# Sources with a target of their own; documents of smaller ones are mixed as one source.
-MOST_SOURCES = 64
-REST = "(rest)"
-
-
-def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Shares of at least 1 that add up to ``period``, as near to the weights as can be."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    short = period - sum(shares.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:short]:
-        shares[s] += 1
-    return shares
-
+from cropgap.llm.common import read_corpus_table, written
 
-def period_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source in one period: earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    for slot in range(period):
-        released = [s for s, n in shares.items() if len(slots[s]) < n and len(slots[s]) * period // n <= slot]
-        first = min(released, key=lambda s: (-(-(len(slots[s]) + 1) * period // shares[s]), s))
-        slots[first].append(slot)
-    return slots
+# Larger sources have larger blocks, so that one task can add up the blocks of any source.
+MOST_BLOCKS = 4096
+# Tables of so many rows are sent to every task.
+SMALL = 200_000
 
 
-def mixing_plan(blocks: dict[str, int], weights: dict[str, float], period: int = PERIOD) -> list[tuple]:
-    """Rows ``(source, first, last, base, slots, period)``: where a source's blocks ``first`` to ``last`` go.
+def run_out_places(ends: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
+    """Times at which sources run out, from 0, and the places in the mix that belong to them.
 
-    Block ``first + k`` takes slot ``base + k // len(slots) * period + slots[k % len(slots)]``.
-    A source is in one row for each time that another one ran out before it.
+    ``ends`` has ``(time, documents, weight)``, summed over the sources that run out then.
     """
-    left, done, base, plan = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0, []
-    while left:
-        slots = period_slots(whole_shares({s: weights[s] for s in left}, period))
-        end = min((n - 1) // len(slots[s]) * period + slots[s][(n - 1) % len(slots[s])] + 1 for s, n in left.items())
-        for s in list(left):
-            taken = end // period * len(slots[s]) + bisect_left(slots[s], end % period)
-            plan.append((s, done[s], done[s] + taken, base, slots[s], period))
-            done[s] += taken
-            left[s] -= taken
-            if not left[s]:
-                del left[s]
-        base += end
-    return plan
+    times, rows, weights = np.array(sorted(ends), float).reshape(-1, 3).T
+    going = np.append(np.cumsum(weights[::-1])[::-1][1:], 0.0)[:len(times)]
+    return np.append(0.0, times), np.append(0.0, np.cumsum(rows) + times * going)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 100) -> DataFrame:
     """``docs`` with ``block`` and ``slot``: the order by ``slot`` follows the weights.
 
     Sources without a weight get the square root of their number of rows, which
-    lifts small sources. A null source is one of its own. Blocks hold about
-    ``block_rows`` documents, chosen by a hash of id and source. Input columns named
-    ``block`` or ``slot`` are replaced.
+    lifts small sources; one of weight 0 comes last. A null source is one of its
+    own. A slot holds about ``block_rows`` documents of the mix, a block as many of
+    one source. Input columns named ``block`` or ``slot`` are replaced.
     """
     docs = docs.drop("block", "slot")
-    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    counts = docs.groupBy(source.alias("s")).count()
-    largest = {r["s"]: r["count"] for r in counts.orderBy(F.desc("count"), "s").limit(MOST_SOURCES).collect()}
-    rest = (counts.agg(F.sum("count")).first()[0] or 0) - sum(largest.values())
-    rows = largest | ({REST: rest} if rest else {})
-    if not rows:
-        return docs.select("*", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"))
-    blocks = {s: -(-n // block_rows) for s, n in rows.items()}
-    plan = mixing_plan(blocks, {s: (weights or {}).get(s, n ** 0.5) for s, n in rows.items()})
-    # At most MOST_SOURCES + 1 sources, each in as many rows at most.
-    spans: dict[str, list[tuple]] = {}
-    for s, *span in plan:
-        spans.setdefault(s, []).append(tuple(span))
-    table = docs.sparkSession.createDataFrame(
-        [(s, blocks[s], x) for s, x in spans.items()],
-        "mix string, blocks long, spans array<struct<first:long,last:long,base:long,slots:array<int>,period:int>>")
-    mix = F.when(source.isin(list(largest)), source).otherwise(F.lit(REST))
-    block = F.pmod(F.xxhash64("doc_id", source), F.col("blocks"))
-    placed = docs.withColumn("mix", mix).join(F.broadcast(table), "mix").withColumn("block", block)
-    placed = placed.withColumn("span", F.filter("spans", lambda x: (x["first"] <= F.col("block")) & (F.col("block") < x["last"]))[0])
-    k, share = F.col("block") - F.col("span.first"), F.size("span.slots")
-    slot = F.col("span.base") + F.floor(k / share) * F.col("span.period") + F.element_at("span.slots", (k % share + 1).cast("int"))
-    return placed.withColumn("slot", slot).select(*docs.columns, "block", "slot")
+    spark, source = docs.sparkSession, F.coalesce(F.col("source").cast("string"), F.lit(""))
+    given = spark.createDataFrame([(s, float(w)) for s, w in (weights or {}).items()], "mix_source string, given double")
+    sources = written(
+        docs.groupBy(source.alias("mix_source")).agg(F.count("*").alias("n")).join(F.broadcast(given), "mix_source", "left")
+        .select("mix_source", "n", F.greatest(F.coalesce("given", F.sqrt("n")), F.lit(1e-9)).alias("w"),
+                F.least(F.ceil(F.col("n") / block_rows), F.lit(MOST_BLOCKS)).alias("blocks")), "mix-sources")
+    ends = sources.groupBy((F.col("n") / F.col("w")).alias("t")).agg(
+        F.sum("n"), F.sum("w"), F.count("*").alias("sources"), F.sum("blocks").alias("blocks")).collect()
+    times, places = run_out_places([tuple(r)[:3] for r in ends])
+    sent = F.broadcast if sum(r["sources"] + r["blocks"] for r in ends) <= SMALL else lambda table: table
+
+    @F.pandas_udf("double")
+    def place(t: pd.Series) -> pd.Series:
+        return pd.Series(np.interp(t, times, places))
+
+    block = F.pmod(F.xxhash64("doc_id", "mix_source"), F.col("blocks"))
+    dealt = lambda rows: rows.withColumn("mix_source", source).join(sent(sources), "mix_source").withColumn("block", block)
+    before = Window.partitionBy("mix_source").orderBy("block")
+    blocks = (dealt(docs.select("doc_id", "source")).groupBy("mix_source", "block").agg(F.count("*").alias("size"), F.first("w").alias("w"))
+              .withColumn("end", F.sum("size").over(before)))
+    blocks = written(blocks.select("mix_source", "block", place((F.col("end") - F.col("size")) / F.col("w")).alias("from"),
+                                   place(F.col("end") / F.col("w")).alias("to")), "mix-blocks")
+    within = F.pmod(F.xxhash64("doc_id", "mix_source", F.lit(1)), F.lit(1 << 20)) / (1 << 20)
+    slot = F.floor((F.col("from") + within * (F.col("to") - F.col("from"))) / block_rows)
+    return dealt(docs).join(sent(blocks), ["mix_source", "block"]).select(*docs.columns, "block", slot.alias("slot"))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

@@ -75,21 +75,27 @@ def test_cards_need_their_check_digit(spark):
     assert found == {1: [], 2: ["4111 1111-11111111"]}
 
 
-def test_mix_stays_within_a_block_of_its_weights():
-    shares = mixing.whole_shares({"a": 5, "b": 3, "c": 0.001, "d": 2})
-    order = sorted((slot, s) for s, slots in mixing.period_slots(shares).items() for slot in slots)
-    placed = dict.fromkeys(shares, 0)
-    assert [slot for slot, _ in order] == list(range(mixing.PERIOD))
-    for slot, source in order:
-        placed[source] += 1
-        assert all(abs(placed[s] - (slot + 1) * n / mixing.PERIOD) < 1 for s, n in shares.items())
-
-
-def test_mix_keeps_every_block_when_sources_run_out():
-    blocks = {"a": 700, "b": 3, "c": 1500}
-    slots = [base + k // len(own) * period + own[k % len(own)]
-             for _, first, last, base, own, period in mixing.mixing_plan(blocks, {"a": 1, "b": 1, "c": 2}) for k in range(last - first)]
-    assert sorted(slots) == list(range(sum(blocks.values())))
+def _mixed(spark, rows, weights=None):
+    """Sources in mixed order of made-up documents, ``rows`` of each source."""
+    docs = spark.createDataFrame([(s, n) for s, n in rows.items()], "source string, n int")
+    docs = docs.select("source", F.explode(F.sequence(F.lit(1), "n")).alias("i")).select(F.xxhash64("source", "i").alias("doc_id"), "source")
+    return np.array([r.source for r in mixing.in_mixed_order(mixing.mix_sources(docs, weights)).collect()])
+
+
+def test_mix_stays_within_a_block_of_its_weights(spark):
+    weights = {"a": 32.0} | {f"s{i}": 1.0 for i in range(64)}
+    order = _mixed(spark, {s: int(1000 * w) for s, w in weights.items()}, weights)
+    assert len(order) == 96_000
+    for s in ("a", "s0", "s63"):
+        off = np.cumsum(order == s) - np.arange(1, len(order) + 1) * weights[s] / 96
+        assert np.abs(off).max() < 100
+
+
+def test_mix_goes_on_with_the_weights_of_what_is_left(spark):
+    order = _mixed(spark, {"a": 5000, "b": 300, "c": 20_000}, {"a": 1, "b": 1, "c": 2})
+    assert len(order) == 25_300
+    for start, stop, shares in [(0, 1200, (1 / 4, 1 / 4, 1 / 2)), (1200, 15_300, (1 / 3, 0, 2 / 3)), (15_300, 25_300, (0, 0, 1))]:
+        assert all(abs((order[start:stop] == s).sum() - w * (stop - start)) < 100 for s, w in zip("abc", shares))
 
 
 def test_mix_of_odd_rows(odd_docs):

@@ -98,6 +98,14 @@ def test_mix_goes_on_with_the_weights_of_what_is_left(spark):
         assert all(abs((order[start:stop] == s).sum() - w * (stop - start)) < 100 for s, w in zip("abc", shares))
 
 
+def test_every_source_of_a_mix_keeps_its_weight(spark):
+    rows = {"large": 40_000} | {f"s{i}": 100 for i in range(200)}
+    order = _mixed(spark, rows, {"s7": 100.0})
+    # Speeds: 200 for the large source, 10 for each small one, and 100 for s7, which runs out at time 1.
+    assert (order[:2290] == "s7").sum() > 90
+    assert abs((order[:22_000] == "large").sum() - 2000) < 150
+
+
 def test_mix_of_odd_rows(odd_docs):
     assert mixing.mix_sources(odd_docs, block_rows=2).count() == len(ODD)
     assert mixing.mix_sources(odd_docs.limit(0)).count() == 0

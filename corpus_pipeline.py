@@ -44,9 +44,24 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return in_mixed_order(mix_sources(docs)).select(docs.columns)
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """``docs``, read from files that one sorted write made, with ``position`` and sorted by it.
+
+    Files are read in any order, so the position comes from the number in a file's
+    name and the row's place in the file. It rises with the written order, with gaps
+    between files.
+    """
+    name = F.col("_metadata.file_name")
+    # A task's number and, if it wrote several files, the file's number: part-00012-...-c003.
+    part, file = (F.regexp_extract(name, p, 1).cast("long") for p in (r"^part-(\d+)", r"-c(\d+)\."))
+    position = F.shiftleft(part, 40) + F.shiftleft(F.coalesce(file, F.lit(0)), 32) + F.col("_metadata.row_index")
+    return docs.withColumn("position", position).orderBy("position")
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Piece ids of each document, in the same order."""
-    return encode_pieces(docs.select("doc_id", "source", "text"), piece_model()).select("doc_id", "source", "ids")
+    """Piece ids of each document, in the order in which ``docs`` was written, with its ``position``."""
+    ordered = in_written_order(docs).select("doc_id", "source", "text", "position")
+    return encode_pieces(ordered, piece_model()).select("doc_id", "source", "ids", "position")
 
 
 STAGES = [
@@ -59,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared corpus of a data folder: ``(doc_id, source, ids)``."""
+    """The prepared corpus of a data folder: ``(doc_id, source, ids, position)``, in mixed order."""
     docs = read_corpus_table(spark, folder, "documents")
     for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, folder), name)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cropgap.llm import (licenses, mixing, personal_data, pieces, simhash, token_coder, token_files, toxicity, url_filter,
                          vector_search, winnowing)
 
@@ -129,6 +130,17 @@ def test_each_document_meets_the_next(odd_docs):
     assert winnowing.compare_with_next(odd_docs.limit(0)).count() == 0
 
 
+def test_encoded_documents_keep_the_written_order(spark, tmp_path):
+    # The later files are the larger ones, which are read first.
+    rows = spark.range(6000, numPartitions=1).selectExpr("id AS doc_id", "'s' AS source", "repeat('some words ', int(id / 50)) AS text")
+    rows.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 1000).parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    assert [r.doc_id for r in docs.select("doc_id").collect()] != list(range(6000))
+    found = corpus_pipeline.encode_documents(spark, docs, "").select("doc_id", "position").collect()
+    assert [r.doc_id for r in found] == list(range(6000))
+    assert all(a.position < b.position for a, b in zip(found, found[1:]))
+
+
 @pytest.mark.parametrize("block", [4096, 70])
 def test_simhash_links_connect_what_is_near(spark, block):
     rng = np.random.default_rng(3)

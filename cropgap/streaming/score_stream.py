@@ -1,12 +1,11 @@
 """Prediction requests read as a stream and scored with the saved model.
 
-Client retries repeat a request exactly, receipt time included, a few rows
-later, so de-duplication keeps each ``request_id`` in state only while its
-receipt time is within ``retry_window`` of the watermark: the state stays
-bounded however long the stream runs. Rows that are late by submission
-time are scored like any other. Each micro-batch writes its results and its
-quarantine under its batch id, replacing what a replay of that batch wrote
-before, so a restart never duplicates rows.
+Client retries repeat a request exactly, in the same or a later file, and files
+may come in any order of receipt time. De-duplication therefore keeps every
+``request_id``, and no first delivery is dropped however late it is. That state
+grows with the number of requests, so RocksDB holds it on disk. Each micro-batch
+writes its results and its quarantine under its batch id, replacing what a replay of
+that batch wrote before, so a restart never duplicates rows.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from cropgap.operators import requests as req
 from cropgap.plans import modeling, training
 from cropgap.session import run_path
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RESULT_SCHEMA = (
     "request_id bigint, crop string, category string, season string, year string, "
     "arrival_volume double, diesel_price double, msp double, year_int int, unseen_label boolean, "
@@ -34,12 +34,15 @@ def request_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
 
 
 def start_scoring(spark: SparkSession, folder: str, model_path: str, out: str, checkpoint: str,
-                  retry_window: str = "1 day", available_now: bool = True):
-    """Start (or resume) scoring the request stream; returns the running query."""
+                  available_now: bool = True):
+    """Start (or resume) scoring the request stream; returns the running query.
+
+    Sets the session's state store to RocksDB.
+    """
     model, codes, state = training.load_model(spark, model_path)
     codes = codes.cache()
-    unique = (request_stream(spark, folder).withWatermark("received_at", retry_window)
-              .dropDuplicatesWithinWatermark(["request_id"]))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    unique = request_stream(spark, folder).dropDuplicates(["request_id"])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         checked = req.validate(batch)
@@ -59,8 +62,8 @@ def stream_score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole request stream that is available, then return every result row."""
     model_path = training.saved_model(spark, folder, modeling.PRESET)
     model_key = os.path.basename(model_path)
-    out = run_path(spark, folder, "streams", model_key, "scored_requests")
-    checkpoint = run_path(spark, folder, "streams", model_key, "scored_requests_checkpoint")
+    out = run_path(spark, folder, "streams", model_key, "request_scores")
+    checkpoint = run_path(spark, folder, "streams", model_key, "request_scores_checkpoint")
     query = start_scoring(spark, folder, model_path, out, checkpoint)
     query.awaitTermination()
     results = spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results")

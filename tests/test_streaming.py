@@ -69,6 +69,25 @@ def test_stream_scoring_drops_retries_across_batches(spark, small_dir):
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
+def test_stream_scoring_keeps_requests_of_older_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="stream-late-")
+    work = tempfile.mkdtemp(prefix="stream-late-out-")
+    os.mkdir(f"{folder}/price_requests.parquet")
+    newest_first = pq.read_table(f"{small_dir}/price_requests.parquet").sort_by([("received_at", "descending")])
+    size = -(-newest_first.num_rows // 3)
+    for i in range(3):
+        path = f"{folder}/price_requests.parquet/part-{i}.parquet"
+        pq.write_table(newest_first.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    from cropgap.plans import modeling
+    t = modeling._trained(spark, small_dir)
+    score_stream.start_scoring(spark, folder, t.model_path, f"{work}/out", f"{work}/ckpt") \
+        .awaitTermination()
+    got = spark.read.schema(score_stream.RESULT_SCHEMA).parquet(f"{work}/out/results")
+    want = serving.score_price_requests(spark, small_dir)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
 @pytest.mark.parametrize("name", ["stream_ingest_report_lines"])
 def test_registered_stream_query_reruns_equal(spark, small_dir, name):
     first = _rows(ingest_stream.stream_ingest_report_lines(spark, small_dir))

@@ -69,6 +69,22 @@ def test_strict_spans_equal_the_plain_patterns(spark):
     assert masked[1] == "😀 <PHONE> or <IP> <IP>.5" and masked[5] is None
 
 
+def test_personal_data_in_other_formats_is_masked(spark):
+    # All texts, addresses and numbers are made up.
+    filler = [(i, f"Some words {i} and mail to a{i}@host{i % 7}.org or +1 ({200 + i}) 555-{1000 + i} from 10.{i % 250}.3.{i % 99} there.")
+              for i in range(400)]
+    model = personal_data.fit_span_model(spark.createDataFrame(filler, "doc_id long, text string"))
+    assert set(model.thresholds) == set(personal_data.KINDS)
+    texts = {"ring (743) 555-3824 today": "ring <PHONE> today", "ring 743-555-3824 today": "ring <PHONE> today",
+             "ask jo.doe [at] example.org now": "ask <EMAIL> now", "host 192[.]0[.]2[.]17 fell": "host <IP> fell",
+             "paid by 4111.1111.1111.1111 then": "paid by <CARD> then"}
+    same = ["order 2024-1234-5678 came", "in 1990 1991 2003 it", "we meet (at) noon here", "rows 10, 20, 30, 40 of it", "part 4111.1111.1111.1112 of it"]
+    texts |= {s: s for s in same}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.redact(personal_data.find_personal_data(docs, model)).collect()}
+    assert [masked[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_cards_need_their_check_digit(spark):
     docs = spark.createDataFrame([(1, "4111 1111-11111111 4111111111111112")], "doc_id long, text string")
     docs = docs.unionByName(spark.createDataFrame([(2, "x 4111 1111-11111111, 4111111111111112")], docs.schema))

@@ -4,11 +4,14 @@ Each sentence of a text is normalised and looked up in a table of known licence
 sentences. The identifiers found, in text order, are matched against ordered
 rules: a rule names a licence and the run of sentences that states it. Longer
 rules come first and use up their sentences, so a full licence text is not also
-reported as the short notice inside it. Everything happens within the row.
+reported as the short notice inside it. Sentences may be wrapped over several lines,
+with comment marks before each. Everything happens within the row.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,13 @@ SENTENCES = {
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or "
                      "substantial portions of the Software",
     "bsd-notice": "Licensed under the BSD 3-Clause License",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                 "the following conditions are met",
+    "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
+    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+                  "disclaimer in the documentation and/or other materials provided with the distribution",
+    "bsd-name": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+                "derived from this software without specific prior written permission",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl3-terms": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                   "General Public License as published by the Free Software Foundation, either version 3 of the License",
@@ -34,8 +44,34 @@ SENTENCES = {
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
 }
 
+_GPL = ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation")
+# The same sentences as they stand in full texts and file headers.
+VARIANTS = {
+    "apache-notice": ["Licensed under the Apache License, Version 2.0 (the \"License\")",
+                      "Licensed under the Apache License, Version 2.0 (the License)",
+                      "This project is licensed under the Apache License, Version 2.0"],
+    "apache-use": ["you may not use this file except in compliance with the License", "you may not use this work except in compliance with the License",
+                   "you may not use this software except in compliance with the License"],
+    "apache-copy": ["You may obtain a copy of the License at", "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"],
+    "mit-notice": ["This project is licensed under the MIT License", "This software is released under the MIT License"],
+    "mit-grant": [SENTENCES["mit-grant"] + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+                  "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+                  "subject to the following conditions"],
+    "mit-condition": ["The above copyright notice and this permission notice (including the next paragraph) shall be included in all "
+                      "copies or substantial portions of the Software"],
+    "gpl3-terms": [start + _GPL + end for start in ("This program is free software: ", "")
+                   for end in (", either version 3 of the License, or (at your option) any later version",
+                               ", either version 3 of the License, or any later version", ", version 3 of the License", ", version 3")],
+    "cc-by-notice": [f"This work is licensed under {a} Creative Commons Attribution 4.0 International License" for a in ("a", "the")],
+    "cc-by-sa-notice": [f"This work is licensed under {a} Creative Commons Attribution-ShareAlike 4.0 International License" for a in ("a", "the")],
+    "cc-by-nc-notice": [f"This work is licensed under {a} Creative Commons Attribution-NonCommercial 4.0 International License" for a in ("a", "the")],
+}
+
 # Licences with the sentences that state them, longest runs first.
 RULES = [
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-name"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-notice", "apache-use", "apache-copy"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("Apache-2.0", ["apache-notice"]),
@@ -52,7 +88,12 @@ RULES = [
 
 
 # Every known sentence has one of these, so other text needs no look-up.
-ANCHORS = "licen[sc]|permission|copyright notice"
+ANCHORS = "licen[sc]|permission|copyright notice|redistribution"
+# A sentence ends at its mark before white space, after the words that open a list of conditions, or at an empty line,
+# which may have comment marks.
+ENDS = r"[.!?;]+(?=\s|$)|(?<=conditions|are met):|(?:\r\n?+|\n)[^\p{L}\p{N}\r\n]*(?:\r\n?+|\n)"
+# A sentence is wrapped over so many lines at most.
+MOST_LINES = 40
 
 
 def normalised(sentence: Column) -> Column:
@@ -60,20 +101,40 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _unnamed(sentence: Column) -> Column:
+    """A normalised sentence without its item number, and with the published words in place of a program's or holder's name."""
+    for pattern, words in ((r"^[0-9a-c] (?=redistribution|neither)", ""), (r"^.{1,60} is free software(?= you)", "this program is free software"),
+                           (r"^neither the name of .{1,100}? nor the names of (its|his|their|any) ", "neither the name of the copyright holder nor the names of its ")):
+        sentence = F.regexp_replace(sentence, pattern, words)
+    return sentence
+
+
 def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """``(doc_id, sentences, licenses)`` for every row: identifiers in text order, and licences by rule.
 
-    Both are arrays, empty where nothing is found or the text is null. A
-    sentence ends at a line break, or at its mark before white space.
+    Both are arrays, empty where nothing is found or the text is null. A known
+    sentence starts with a line or after another sentence. It ends with its line, or
+    is wrapped and ends at its mark or an empty line.
     """
-    sentences, rules = sentences or SENTENCES, rules or RULES
-    known = F.create_map(*[x for k, v in sentences.items() for x in (normalised(F.lit(v)), F.lit(k))])
-    parts = F.split(F.coalesce(F.col("text"), F.lit("")), r"[.!?;]+(?=\s|$)|[\r\n]+")
-    longest = max(len(v) for v in sentences.values())
+    listed = [(k, v) for k, v in (sentences or SENTENCES).items()]
+    listed += [] if sentences else [(k, v) for k, vs in VARIANTS.items() for v in vs]
+    rules = rules or RULES
+    plain = {" ".join(re.findall(r"[^\W_]+", v.lower())): k for k, v in reversed(listed)}
+    known = F.create_map(*[F.lit(x) for kv in plain.items() for x in kv])
+    longest = max(len(v) for _, v in listed)
     # Decoration around a sentence is dropped with the normalisation, so a part may be somewhat longer than any sentence.
-    likely = F.filter(parts, lambda p: F.length(p).between(8, 2 * longest) & F.lower(p).rlike(ANCHORS))
-    named = F.filter(F.transform(likely, lambda p: F.element_at(known, normalised(p))), lambda k: k.isNotNull())
+    name = lambda part: F.when(F.length(part).between(8, 3 * longest), F.element_at(known, _unnamed(normalised(part))))
+
+    def names(part: Column) -> Column:
+        lines = F.filter(F.split(part, r"[\r\n]+"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+        # From each line on, the rest of the sentence is looked up, or else the line alone.
+        return F.transform(lines, lambda line, i: F.coalesce(
+            F.when(i >= F.size(lines) - MOST_LINES, name(F.array_join(F.slice(lines, i + 1, MOST_LINES), " "))), name(line)))
+
+    parts = F.split(F.coalesce(F.col("text"), F.lit("")), ENDS)
+    likely = F.filter(parts, lambda p: (F.length(p) >= 8) & F.lower(p).rlike(re.sub(" ", r"[^\\p{L}\\p{N}]+", ANCHORS)))
+    named = F.filter(F.flatten(F.transform(likely, names)), lambda k: k.isNotNull())
     left, found = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")), []
     for name, run in rules:
         wanted = " " + "  ".join(run) + " "

@@ -34,6 +34,55 @@ def test_licenses_use_up_their_sentences(spark):
     assert found[2].licenses == found[3].licenses == []
 
 
+APACHE = """/*
+ * Copyright 2020 Some Author
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ */"""
+MIT = """Copyright (c) 2020 Some Author
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+GPL = """# Tool is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAME = """3. Neither the name of Some Company nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+
+
+def test_wrapped_license_texts_are_found(spark):
+    texts = {APACHE: "Apache-2.0", MIT: "MIT", GPL: "GPL-3.0", BSD: "BSD-2-Clause", BSD + BSD_NAME: "BSD-3-Clause",
+             MIT.replace("\n", "\r\n"): "MIT", "A title\nReleased under the MIT License\nand more words": "MIT"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.find_licenses(docs).collect()}
+    assert [found[i].licenses for i in range(len(texts))] == [[name] for name in texts.values()]
+    assert found[0].sentences == ["apache-notice", "apache-use", "apache-copy"]
+
+
 def test_every_license_sentence_has_an_anchor():
     assert all(re.search(licenses.ANCHORS, s.lower()) for s in licenses.SENTENCES.values())
 

@@ -24,10 +24,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from those files: they don't repeat the work, and a
     lost executor costs nothing but a read.
     """
+    return written_to(df, name)[0]
+
+
+def written_to(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """As :func:`written`, with the new folder's path for :func:`remove_written`."""
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a table that :func:`written_to` made in this run, once nothing reads it any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",

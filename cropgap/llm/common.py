@@ -41,6 +41,11 @@ def remove_written(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def column_list(df: DataFrame) -> str:
+    """The columns of ``df`` with their types, as a schema text."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each has about ``most`` bytes of text, or one row."""

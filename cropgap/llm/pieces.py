@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropgap.llm.common import read_corpus_table, text_slices
+from cropgap.llm.common import column_list, read_corpus_table, text_slices
 from cropgap.llm.words import WordEncoder, process_encoder
 
 
@@ -40,11 +40,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(many)], pa.int32()), pa.array(ids, pa.int32()))
             yield batch.append_column("ids", lists)
 
-    return docs.mapInArrow(run, f"{_ddl(docs)}, ids array<int>")
-
-
-def _ddl(docs: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    return docs.mapInArrow(run, f"{column_list(docs)}, ids array<int>")
 
 
 def decode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
@@ -59,7 +55,7 @@ def decode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                 ids = [x or [] for x in cut.column("ids").to_pylist()]
                 yield cut.append_column("decoded", pa.array(processor.decode(ids) if ids else [], pa.string()))
 
-    return docs.mapInArrow(run, f"{_ddl(docs)}, decoded string")
+    return docs.mapInArrow(run, f"{column_list(docs)}, decoded string")
 
 
 def piece_model(folder: str | None = None) -> bytes:

@@ -1,8 +1,9 @@
 """Entry points for features, models, scoring and explanations, each taking (spark, data folder).
 
 Queries that share a fitted model reuse the one fitted for the folder in
-this session (see :mod:`cropgap.plans.training`). ``PRESET`` selects the
-model settings: 'light' by default, 'full' for the full-size settings.
+this session (see :mod:`cropgap.plans.training`). ``PRESET`` selects the model
+settings: by default 'standard', whose forest has its full size; 'full' also
+grows all 1000 boosted trees, and 'light' is for quick trials.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from cropgap.plans import training
 from cropgap.session import fresh_path, run_path, stable_path
 from cropgap.sources import files
 
-PRESET = os.environ.get("CROPGAP_MODEL_PRESET", "light")
+PRESET = os.environ.get("CROPGAP_MODEL_PRESET", "standard")
 KEY = schemas.OBS_KEY
 # Tables written in this session; later calls read them instead of rewriting
 # files that earlier results still read.
@@ -106,7 +107,7 @@ def flag_large_residuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def _predictions_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
     t = _trained(spark, folder)
-    out = models.predict(t.models[name], t.prepared.wide)
+    out = models.predict(t.model(name), t.prepared.wide)
     return out.select(*KEY, "is_test", models.PREDICTION)
 
 
@@ -139,9 +140,9 @@ def train_price_models(spark: SparkSession, folder: str) -> DataFrame:
 # Two boosted-tree settings that differ in depth and tree count, for a tuning comparison.
 COMPARISON_SETTINGS = [
     models.ModelSpec("boosted_shallow", "boosted_trees",
-                     dict(models.LIGHT_BOOSTED, maxDepth=3, maxIter=30)),
+                     dict(models.LIGHT_BOOSTED, maxDepth=3, maxIter=20)),
     models.ModelSpec("boosted_deep", "boosted_trees",
-                     dict(models.LIGHT_BOOSTED, maxDepth=7, maxIter=15)),
+                     dict(models.LIGHT_BOOSTED, maxDepth=7, maxIter=10)),
 ]
 
 
@@ -162,14 +163,10 @@ SUMMARY_SCHEMA = (
 
 def training_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = _trained(spark, folder)
-    r = next(x for x in t.results if x["name"] == t.primary)
-    p = models.model_params(t.primary_model)
-    fs = p.get("featureSubsetStrategy", "all")
-    feature_sample = 1.0 if fs in ("all", "auto") else float(fs)
-
-    params = (int(p["maxIter"]), float(p["stepSize"]), int(p["maxDepth"]),
-              int(p["minInstancesPerNode"]), float(p["subsamplingRate"]), feature_sample,
-              int(p["seed"]) if int(p["seed"]) < 2 ** 31 else None)
+    r = next(x for x in t.results if x["name"] == models.PRIMARY)
+    p = next(s.params for s in t.specs if s.name == models.PRIMARY)
+    params = (p["maxIter"], p["stepSize"], p["maxDepth"], p["minInstancesPerNode"], p["subsamplingRate"],
+              float(p["featureSubsetStrategy"]), p["seed"])
     row = (r["r2_train"], r["r2_test"], r["mae_train"], r["mae_test"], r["rmse_test"],
            r["cv_r2"], r["cv_std"],
            r["train_rows"], r["test_rows"], r["train_rows"] + r["test_rows"], schemas.TARGET,
@@ -205,8 +202,7 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     t = _trained(spark, folder)
-    model, _, _ = training.load_model(spark, t.model_path)
-    return explain.tree_feature_importance(spark, model)
+    return explain.tree_feature_importance(spark, t.primary_model)
 
 
 def score_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,8 +210,7 @@ def score_observations(spark: SparkSession, folder: str) -> DataFrame:
     t = _trained(spark, folder)
     path = stable_path(spark, "scored", os.path.basename(t.model_path))
     if path not in _WRITTEN:
-        model, _, _ = training.load_model(spark, t.model_path)
-        training.scored_observations(t, model).write.mode("overwrite").parquet(path)
+        training.scored_observations(t).write.mode("overwrite").parquet(path)
         _WRITTEN.add(path)
     return spark.read.schema(schemas.SCORED).parquet(path)
 
@@ -295,9 +290,9 @@ def backtest_latest_year(spark: SparkSession, folder: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     early, late = rows.where(~last), rows.where(last)
-    for spec in models.preset(PRESET):
-        predicted = models.predict(models.fit(spec, early), late)
-        predicted.select(*KEY, schemas.TARGET, models.PREDICTION).write.mode("overwrite").parquet(f"{path}/predictions/name={spec.name}")
+    for (name, _), model in models.Trainer(early).fit([(s, None) for s in models.preset(PRESET)]).items():
+        predicted = models.predict(model, late)
+        predicted.select(*KEY, schemas.TARGET, models.PREDICTION).write.mode("overwrite").parquet(f"{path}/predictions/name={name}")
     measured = (spark.read.parquet(f"{path}/predictions").groupBy("name")
                 .agg(*error_aggs(schemas.TARGET, models.PREDICTION))
                 .select("name", F.lit(years[0]).cast("int").alias("test_year"), F.lit(early.count()).cast("long").alias("train_rows"),

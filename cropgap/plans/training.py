@@ -11,18 +11,17 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropgap import schemas
-from cropgap.operators import explain, features, ingest, models
+from cropgap.operators import features, ingest, models
 from cropgap.operators.features import FeatureState
 from cropgap.operators.lookups import require_unique_keys
-from cropgap.session import input_version, is_written, stable_path
+from cropgap.session import fresh_path, input_version, is_written, stable_path
 from cropgap.sources.tables import report_inputs
 
 log = logging.getLogger(__name__)
@@ -99,82 +98,113 @@ def prepare(spark: SparkSession, folder: str, seed: int = features.DEFAULT_SEED)
     return prep
 
 
-@dataclass
 class Trained:
-    """Fitted settings, their cross-validation folds and leaderboard figures."""
+    """The models of one preset on one folder; each is fitted or loaded when it is first asked for.
+
+    Tree models are saved with the feature state under ``model_path``, so a later
+    run on the same input loads them.
+    """
 
-    prepared: Prepared
-    specs: list
-    models: dict
-    cv: DataFrame
-    results: list
-    primary: str
-    model_path: str
-    extra: dict = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, prepared: Prepared, specs: list, seed: int, model_path: str):
+        self.prepared, self.specs, self.model_path = prepared, specs, model_path
+        self._spark = spark
+        self._trainer = trainer(spark, prepared, seed)
+        self._models: dict = {}
+        self._evaluated: tuple[DataFrame, list] | None = None
+
+    def path(self, name: str) -> str:
+        return f"{self.model_path}/{name}"
+
+    def model(self, name: str):
+        if name not in self._models:
+            if is_written(self._spark, f"{self.path(name)}/state/feature_state"):
+                self._models[name] = load_model(self._spark, self.path(name))[0]
+            else:
+                spec = next(s for s in self.specs if s.name == name)
+                self._keep(name, self._trainer.fit([(spec, None)])[name, None])
+        return self._models[name]
+
+    def _keep(self, name: str, model) -> None:
+        if isinstance(model, PipelineModel):
+            save_model(self._spark, self.path(name), model, self.prepared)
+        self._models[name] = model
 
     @property
     def primary_model(self) -> PipelineModel:
-        return self.models[self.primary]
+        return self.model(models.PRIMARY)
+
+    def _evaluate(self) -> tuple[DataFrame, list]:
+        if self._evaluated is None:
+            # Whole fits that are missing run beside those of the folds.
+            missing = [s for s in self.specs if s.name not in self._models
+                       and not is_written(self._spark, f"{self.path(s.name)}/state/feature_state")]
+            fitted = self._trainer.fit(with_folds(self.specs, missing, self._trainer.folds))
+            for s in missing:
+                self._keep(s.name, fitted[s.name, None])
+            whole = {s.name: self.model(s.name) for s in self.specs}
+            self._evaluated = evaluate_settings(self._spark, self.prepared, self._trainer.score_folds(fitted), whole)
+        return self._evaluated
+
+    @property
+    def cv(self) -> DataFrame:
+        """``(name, fold, rows, r2)`` of every model."""
+        return self._evaluate()[0]
+
+    @property
+    def results(self) -> list:
+        """Leaderboard figures of every model, unrounded."""
+        return self._evaluate()[1]
+
+
+def trainer(spark: SparkSession, prep: Prepared, seed: int, folds: int = features.N_FOLDS) -> models.Trainer:
+    """Fits on the training rows of ``prep``; their cells are written to the work folder."""
+
+    def written(cells: DataFrame) -> DataFrame:
+        path = fresh_path(spark, "cells")
+        cells.write.parquet(path)
+        return spark.read.schema(cells.schema).parquet(path)
+
+    return models.Trainer(prep.wide.where(~F.col("is_test")), written, seed, folds)
+
+
+def with_folds(specs: list, whole: list, folds: int) -> list:
+    """The fits of ``whole`` on all rows and of ``specs`` without each fold; slow ones start first."""
+    return [(s, None) for s in whole] + [(s, k) for s in specs for k in range(1, folds + 1)]
+
+
+def evaluate_settings(spark: SparkSession, prep: Prepared, fold_rows: list, fitted: dict) -> tuple[DataFrame, list]:
+    """Fold results and leaderboard figures of fitted settings."""
+    cvs = spark.createDataFrame(fold_rows, "name string, fold int, rows bigint, r2 double")
+    return cvs, [models.evaluate(name, model, prep.wide, cvs.where(F.col("name") == name)) for name, model in fitted.items()]
 
 
 def fit_settings(spark: SparkSession, prep: Prepared, specs: list, seed: int,
-                 cv_folds: int = 5, parallelism: int = 4) -> tuple[dict, DataFrame, list]:
-    """Fit each setting on the training rows, cross-validate it and evaluate it.
+                 cv_folds: int = features.N_FOLDS) -> tuple[dict, DataFrame, list]:
+    """Fit each setting on the training rows, cross-validate it and evaluate it."""
+    fitter = trainer(spark, prep, seed, cv_folds)
+    fitted = fitter.fit(with_folds(specs, specs, cv_folds))
+    whole = {s.name: fitted[s.name, None] for s in specs}
+    return whole, *evaluate_settings(spark, prep, fitter.score_folds(fitted), whole)
 
-    The full fits and the fold fits are independent Spark jobs, so they are
-    submitted from a few threads at once, as MLlib's own cross-validator does.
-    """
-    train = prep.wide.where(~F.col("is_test"))
-    with_fold = train.withColumn("fold", features.fold_number(seed, cv_folds))
-    tasks = [(spec, k) for spec in specs for k in range(0, cv_folds + 1)]
-
-    def run(task):
-        spec, k = task
-        if k == 0:
-            return task, models.fit(spec, train)
-        model = models.fit(spec, with_fold.where(F.col("fold") != k))
-        held = models.predict(model, with_fold.where(F.col("fold") == k))
-        m = models.score_metrics(held).first()
-        return task, (m["rows"], m["r2"])
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        done = dict(pool.map(run, tasks))
-    fitted, results, cv_rows = {}, [], []
-    for spec in specs:
-        fitted[spec.name] = done[(spec, 0)]
-        cv_rows += [(spec.name, k, *done[(spec, k)]) for k in range(1, cv_folds + 1)]
-    cvs = spark.createDataFrame(cv_rows, "name string, fold int, rows bigint, r2 double")
-    models.check_folds(cvs, cv_folds)
-    for spec in specs:
-        results.append(models.evaluate(spec, fitted[spec.name], prep.wide,
-                                       cvs.where(F.col("name") == spec.name)))
-    return fitted, cvs, results
-
-
-def train(spark: SparkSession, folder: str, preset: str = "light",
+
+def train(spark: SparkSession, folder: str, preset: str = "standard",
           seed: int = features.DEFAULT_SEED) -> Trained:
-    """Fit the preset's settings, save the primary model with its fitted state."""
+    """The models of a preset for a folder's present input, shared by all queries of a session."""
     name = _key(spark, folder, preset, seed)
     key = (spark.sparkContext.applicationId, name)
-    if key in _TRAINED:
-        return _TRAINED[key]
-    prep = prepare(spark, folder, seed)
-    specs = models.preset(preset)
-    fitted, cv, results = fit_settings(spark, prep, specs, seed)
-    path = stable_path(spark, "models", name)
-    save_model(spark, path, fitted[models.PRIMARY], prep)
-    t = Trained(prepared=prep, specs=specs, models=fitted, cv=cv, results=results,
-                primary=models.PRIMARY, model_path=path)
-    _TRAINED[key] = t
-    return t
-
-
-def saved_model(spark: SparkSession, folder: str, preset: str = "light",
+    if key not in _TRAINED:
+        _TRAINED[key] = Trained(spark, prepare(spark, folder, seed), models.preset(preset), seed, stable_path(spark, "models", name))
+    return _TRAINED[key]
+
+
+def saved_model(spark: SparkSession, folder: str, preset: str = "standard",
                 seed: int = features.DEFAULT_SEED) -> str:
     """Path of the primary model for a folder's present input; trains only if no run has saved one."""
-    path = stable_path(spark, "models", _key(spark, folder, preset, seed))
+    path = f"{stable_path(spark, 'models', _key(spark, folder, preset, seed))}/{models.PRIMARY}"
     # The feature state is written last.
-    return path if is_written(spark, f"{path}/state/feature_state") else train(spark, folder, preset, seed).model_path
+    if not is_written(spark, f"{path}/state/feature_state"):
+        train(spark, folder, preset, seed).model(models.PRIMARY)
+    return path
 
 
 def save_model(spark: SparkSession, path: str, model: PipelineModel, prep: Prepared) -> None:
@@ -211,13 +241,3 @@ def explanation_report(importance: DataFrame, points: DataFrame) -> DataFrame:
             .select("feature", "importance", "std", F.col("rank").alias("position"),
                     F.coalesce("n_points", F.lit(0)).alias("n_points"),
                     F.coalesce("points", empty).alias("points")))
-
-
-def explain_model(spark: SparkSession, t: Trained, repeats: int = 30, n_points: int = 80,
-                  seed: int = 42, fraction: float = 1.0) -> DataFrame:
-    """Per feature: permutation importance, position and sampled contribution points."""
-    feats = t.prepared.wide
-    scorer = explain.model_scorer(t.primary_model)
-    imp = explain.permutation_importance(feats, scorer, repeats, seed, fraction)
-    pts = explain.contribution_points(explain.sample_contributions(feats, scorer, n_points, seed))
-    return explanation_report(imp, pts)

@@ -6,6 +6,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from functools import cache
+from importlib import resources
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -75,15 +77,29 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
 
 
 def input_version(spark: SparkSession, folder: str, tables: str = "*") -> str:
-    """A digest of the table files' paths, sizes and modification times; their contents are not read.
+    """A digest of the table files' paths, sizes and modification times and of the library's code.
 
-    ``tables`` is a glob of table names.
+    The files' contents are not read. ``tables`` is a glob of table names.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(f"{folder.rstrip('/')}/{tables}.parquet").select("path", "length", "modificationTime"))
     row = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     found = files.agg(F.count("*"), F.sum("length"), F.sum(row)).first()
-    return hashlib.sha1("|".join(map(str, (folder, *found))).encode()).hexdigest()[:16]
+    return hashlib.sha1("|".join(map(str, (code_version(), folder, *found))).encode()).hexdigest()[:16]
+
+
+@cache
+def code_version() -> str:
+    """A digest of the code that makes stored tables and models.
+
+    It is part of their names, so that a changed library doesn't serve what an earlier one made.
+    """
+    digest = hashlib.sha1()
+    for package in ("functions", "operators", "plans", "sources"):
+        for file in sorted((resources.files("cropgap") / package).iterdir(), key=lambda f: f.name):
+            if file.name.endswith(".py"):
+                digest.update(file.read_bytes())
+    return digest.hexdigest()[:12]
 
 
 def is_written(spark: SparkSession, path: str) -> bool:

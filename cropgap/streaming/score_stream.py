@@ -61,7 +61,7 @@ def start_scoring(spark: SparkSession, folder: str, model_path: str, out: str, c
 def stream_score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole request stream that is available, then return every result row."""
     model_path = training.saved_model(spark, folder, modeling.PRESET)
-    model_key = os.path.basename(model_path)
+    model_key = os.path.basename(os.path.dirname(model_path))
     out = run_path(spark, folder, "streams", model_key, "request_scores")
     checkpoint = run_path(spark, folder, "streams", model_key, "request_scores_checkpoint")
     query = start_scoring(spark, folder, model_path, out, checkpoint)

@@ -5,6 +5,8 @@ The observations are made up for the test: market price is 1.15 x MSP plus
 """
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from cropgap import schemas
@@ -13,10 +15,10 @@ from cropgap.plans import training
 from cropgap.session import fresh_path
 
 FAST = [models.ModelSpec("boosted_trees", "boosted_trees",
-                         dict(models.LIGHT_BOOSTED, maxIter=15, maxDepth=4)),
+                         dict(models.LIGHT_BOOSTED, maxIter=12, maxDepth=4)),
         models.ModelSpec("random_forest", "random_forest",
                          dict(models.LIGHT_FOREST, numTrees=10, maxDepth=6)),
-        models.ModelSpec("linear_regression", "linear_regression", models.LINEAR)]
+        models.ModelSpec("linear_regression", "linear_regression")]
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +98,7 @@ def test_unused_feature_has_zero_importance(planted):
 def test_linear_contributions_are_coefficient_times_centred_value(planted):
     prep, fitted, _, _ = planted
     lin = fitted["linear_regression"]
-    coef = dict(zip(schemas.FEATURES, lin.stages[-1].coefficients.toArray().tolist()))
+    coef = dict(zip(schemas.FEATURES, lin.coefficients))
     means = explain.feature_means(prep.wide)
     contrib = explain.contributions(prep.wide, explain.model_scorer(lin), means) \
         .join(prep.wide.select(*schemas.OBS_KEY, *schemas.FEATURES), schemas.OBS_KEY)
@@ -135,18 +137,75 @@ def test_sampled_importance_stays_within_bound(spark, small_dir):
     from cropgap.plans import modeling
     full = {r.feature: r for r in modeling.permutation_importance(spark, small_dir).collect()}
     part = {r.feature: r for r in modeling.sampled_permutation_importance(spark, small_dir).collect()}
+    trained = modeling._trained(spark, small_dir)
+    other = {r.feature: r for r in explain.permutation_importance(
+        trained.prepared.wide, explain.model_scorer(trained.primary_model), 5, seed=7, fraction=0.2).collect()}
     for f, r in full.items():
-        assert abs(part[f].importance - r.importance) <= 0.05 + 0.1 * abs(r.importance)
+        for sampled in (part, other):
+            assert abs(sampled[f].importance - r.importance) <= 0.05 + 0.1 * abs(r.importance)
     ranked = sorted(full.values(), key=lambda r: r.rank)
     if ranked[0].importance - ranked[1].importance > 0.1:
         assert min(part.values(), key=lambda r: r.rank).feature == ranked[0].feature
 
 
-def test_every_preset_builds_its_estimators(spark):
-    for name in ("full", "light"):
-        for spec in models.preset(name):
-            stages = models.estimator(spec).getStages()
-            assert stages[-1].getOrDefault("predictionCol") == "predicted_market_price"
+def test_cells_grow_the_trees_that_rows_grow(planted):
+    """With few values a feature, cells are rows counted once, and MLlib finds the same tree."""
+    rows = planted[0].wide.withColumns({
+        "msp_scaled": F.round("msp_scaled", 1), "arrival_volume_scaled": F.round("arrival_volume_scaled", 1), "crop_enc": F.col("crop_enc") % 3})
+    rows = rows.withColumn("market_price", 1000 * F.col("msp_scaled") ** 2 + 50 * F.col("crop_enc") + F.col("noise"))
+    assembler = VectorAssembler(inputCols=schemas.FEATURES, outputCol="features")
+    plain = GBTRegressor(labelCol="market_price", maxIter=1, maxDepth=6, minInstancesPerNode=7, maxBins=64, predictionCol="by_rows",
+                         seed=1).fit(assembler.transform(rows))
+    spec = models.ModelSpec("boosted_trees", "boosted_trees", dict(maxIter=1, maxDepth=6, minInstancesPerNode=7, seed=1))
+    trainer = models.Trainer(rows)
+    both = models.predict(trainer.fit([(spec, None)])["boosted_trees", None], plain.transform(assembler.transform(rows)).drop("features"))
+    assert trainer._cells.count() < rows.count()
+    assert both.where(F.abs(F.col("by_rows") - F.col("predicted_market_price")) > 1e-6).count() == 0
+
+
+def test_least_squares_equals_mllib(planted):
+    """The whole fit, and each fold's R squared without that fold's rows."""
+    rows = planted[0].wide.withColumns({"diesel_price_scaled": (F.col("year_int") - 2019) ** 2, "fold": features.fold_number()})
+    spec = models.ModelSpec("linear_regression", "linear_regression")
+    assembler = VectorAssembler(inputCols=schemas.FEATURES, outputCol="features")
+    mllib = LinearRegression(labelCol="market_price", predictionCol="plain", solver="normal")
+    ready = assembler.transform(rows)
+    trainer = models.Trainer(rows)
+    fitted = trainer.fit([(spec, None), (spec, 2)])
+    both = models.predict(fitted["linear_regression", None], mllib.fit(ready).transform(ready).drop("features"))
+    assert both.where(F.abs(F.col("plain") - F.col("predicted_market_price")) > 1e-6 * F.abs("plain")).count() == 0
+    held = mllib.fit(ready.where("fold <> 2")).transform(ready.where("fold = 2"))
+    row = held.agg(F.count("*"), F.sum((F.col("market_price") - F.col("plain")) ** 2), F.var_pop("market_price") * F.count("*")).first()
+    (name, fold, n, r2), = trainer.score_folds(fitted)
+    assert (name, fold, n) == ("linear_regression", 2, row[0]) and abs(r2 - (1 - row[1] / row[2])) < 1e-9
+
+
+def test_least_squares_with_collinear_features(planted):
+    """Here the diesel price rises by a fixed step a year, and one feature is constant."""
+    rows = planted[0].wide.withColumn("season_enc", F.lit(1))
+    fitted = models.predict(models.fit(FAST[2], rows), rows)
+    left = F.col("market_price") - F.col("predicted_market_price")
+    for x in (F.lit(1), *map(F.col, schemas.FEATURES)):
+        total, size = fitted.agg(F.sum(left * x), F.sum(F.abs(left * x))).first()
+        assert abs(total) <= 1e-6 * size
+
+
+def test_fold_scores_from_cells_equal_those_of_rows(planted):
+    rows = planted[0].wide.withColumn("fold", features.fold_number())
+    trainer = models.Trainer(rows)
+    fitted = trainer.fit([(FAST[1], 3)])
+    held = models.predict(fitted["random_forest", 3], rows.where("fold = 3"))
+    error = F.sum((F.col("market_price") - F.col("predicted_market_price")) ** 2)
+    expected = held.agg(F.count("*"), 1 - error / (F.var_pop("market_price") * F.count("*"))).first()
+    (_, _, n, r2), = trainer.score_folds(fitted)
+    assert n == expected[0] and abs(r2 - expected[1]) < 1e-9
+
+
+def test_full_size_forest_is_the_default():
+    forest = next(s for s in models.preset("standard") if s.name == "random_forest")
+    assert (forest.params["numTrees"], forest.params["maxDepth"]) == (500, 10)
+    parts = models._parts(forest, 1000.0)
+    assert sum(p.getNumTrees() for p in parts) == 500 and len({p.getSeed() for p in parts}) == len(parts)
 
 
 def test_refitting_with_the_same_seed_gives_the_same_predictions(planted):

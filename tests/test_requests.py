@@ -18,7 +18,7 @@ def test_training_row_as_request_gets_its_prediction(spark, small_dir):
         *[F.col(c).cast("string").alias(c) for c in ["arrival_volume", "diesel_price", "msp"]],
         round_even("predicted_market_price", 2).alias("expected"))
     t = modeling._trained(spark, small_dir)
-    model, codes, state = training.load_model(spark, t.model_path)
+    model, codes, state = training.load_model(spark, t.path("boosted_trees"))
     checked = req.validate(asked.drop("expected"))
     got = req.score(checked.where("valid"), model, codes, state)
     joined = got.join(asked.select("request_id", "expected"), "request_id")

@@ -62,7 +62,7 @@ def test_stream_scoring_drops_retries_across_batches(spark, small_dir):
         pq.write_table(piece, path)
     from cropgap.plans import modeling
     t = modeling._trained(spark, small_dir)
-    score_stream.start_scoring(spark, folder, t.model_path, f"{work}/out", f"{work}/ckpt") \
+    score_stream.start_scoring(spark, folder, t.path("boosted_trees"), f"{work}/out", f"{work}/ckpt") \
         .awaitTermination()
     got = spark.read.schema(score_stream.RESULT_SCHEMA).parquet(f"{work}/out/results")
     want = serving.score_price_requests(spark, small_dir)
@@ -81,7 +81,7 @@ def test_stream_scoring_keeps_requests_of_older_files(spark, small_dir):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     from cropgap.plans import modeling
     t = modeling._trained(spark, small_dir)
-    score_stream.start_scoring(spark, folder, t.model_path, f"{work}/out", f"{work}/ckpt") \
+    score_stream.start_scoring(spark, folder, t.path("boosted_trees"), f"{work}/out", f"{work}/ckpt") \
         .awaitTermination()
     got = spark.read.schema(score_stream.RESULT_SCHEMA).parquet(f"{work}/out/results")
     want = serving.score_price_requests(spark, small_dir)

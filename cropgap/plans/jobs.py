@@ -7,6 +7,9 @@ input leaves equal outputs.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,14 +19,29 @@ from cropgap.operators import ingest, reports
 from cropgap.plans import modeling, training
 from cropgap.session import run_path
 from cropgap.sources import files
+from cropgap.sources.report_csv import report_lines
 from cropgap.sources.tables import report_inputs
 
+log = logging.getLogger(__name__)
+
 
 def ingest_season_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Check the lookups, report missing files, write the observation table and return it."""
     return training.observation_table(spark, folder)
 
 
+def ingest_csv_texts(spark: SparkSession, texts: DataFrame, folder: str) -> DataFrame:
+    """Observations from CSV texts ``(file_name, text)``, with the manifest and lookups of a data folder.
+
+    Logs how many listed files have no text.
+    """
+    tables = report_inputs(spark, folder)
+    missing = ingest.count_missing_files(texts, tables.manifest)
+    if missing:
+        log.warning("%d listed report files have no text", missing)
+    return ingest.observations(replace(tables, lines=report_lines(texts)))
+
+
 def reject_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of listed lines that give no observation, written and read back."""
     path = run_path(spark, folder, "quarantine", "report_lines")

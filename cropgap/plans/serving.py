@@ -6,16 +6,20 @@ serving job would; invalid requests are written to a quarantine table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropgap.operators import explorer, features, models, reports
+from cropgap.operators import crop_search, explorer, features, models, reports
 from cropgap.operators import requests as req
 from cropgap.operators.lookups import join_lookup
 from cropgap.plans import modeling, training
 from cropgap.session import run_path
 from cropgap.sources.tables import read_table, report_inputs
 
+log = logging.getLogger(__name__)
+
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_requests")
@@ -107,6 +111,18 @@ def explorer_totals(spark: SparkSession, folder: str) -> DataFrame:
     return explorer.explorer_totals(obs, _explorer_requests(spark, folder))
 
 
+def search_crops_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Crops found by each query's search text as a pattern; queries with an invalid one go to a quarantine table."""
+    requests = _explorer_requests(spark, folder)
+    texts = requests.where("crop <> ''").withColumn("pattern", F.lower("crop"))
+    path = run_path(spark, folder, "quarantine", "crop_patterns")
+    crop_search.invalid_patterns(texts).select("query_id", "crop").write.mode("overwrite").parquet(path)
+    invalid = spark.read.parquet(path).count()
+    if invalid:
+        log.warning("%d explorer queries have an invalid search pattern; see %s", invalid, path)
+    return crop_search.search_crops(training.observation_table(spark, folder), requests)
+
+
 def serve_explorer_queries(spark: SparkSession, folder: str) -> DataFrame:
     obs = training.observation_table(spark, folder)
     return explorer.serve_explorer_queries(obs, _explorer_requests(spark, folder))

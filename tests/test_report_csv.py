@@ -5,7 +5,7 @@ import tempfile
 
 from cropgap import schemas
 from cropgap.operators import ingest
-from cropgap.sources.report_csv import read_report_csv
+from cropgap.sources.report_csv import read_report_csv, report_lines
 from cropgap.sources.tables import ReportInputs
 
 # A made-up report file: preamble lines, a header row, padded and grouped
@@ -41,3 +41,15 @@ def test_csv_report_to_observations(spark):
     assert got == [("Copra", "Kharif", 5.0), ("Cotton", "Kharif", 0.0), ("Maize", "Kharif", -10.0),
                    ("Maize", "Rabi", 10.0), ("Sesame(White,Black)", "Kharif", 50.0),
                    ("Wheat", "Rabi", 25.0)]
+
+
+def test_line_breaks_between_quote_marks_end_no_record(spark):
+    """Made-up texts with wrapped names, doubled quote marks, empty lines and an open quote mark."""
+    texts = [("a.csv", 'Title,,,,,,\r\nCereals,"Wheat\n(hard, ""durum"")",2000,1,2,3,4\n\nPulses,"",,,,5,6\nx,"\n",1,,,,'),
+             ("b.csv", 'Cereals,"never closed\nMaize,1,2\n'), ("c.csv", ""), ("d.csv", None), ("e.csv", "x,y" + "z" * 200_000 + ',"' + "\n" * 50_000 + '"\nlast,')]
+    found = {(r.file_name, r.line_no): (r.category, r.crop, r.msp, r.rabi_arrival) for r in report_lines(
+        spark.createDataFrame(texts, "file_name string, text string")).collect()}
+    assert found.pop(("b.csv", 1))[0] == "Cereals"
+    assert found.pop(("e.csv", 1)) == ("x", "y" + "z" * 200_000, "\n" * 50_000, None)
+    assert found == {("a.csv", 1): ("Title", None, None, None), ("a.csv", 2): ("Cereals", 'Wheat\n(hard, "durum")', "2000", "4"),
+                     ("a.csv", 4): ("Pulses", "", None, "6"), ("a.csv", 5): ("x", "\n", "1", None), ("e.csv", 2): ("last", None, None, None)}

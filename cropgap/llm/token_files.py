@@ -39,8 +39,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     name = hashlib.sha256(tokenizer.encode()).digest()
 
     def make() -> WordEncoder:
-        model = Tokenizer.from_str(tokenizer)
-        return WordEncoder(lambda words: [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)])
+        whole = Tokenizer.from_str(tokenizer)
+        merges = whole.model
+
+        def encode(words: list[str]) -> list[list[int]]:
+            # Nothing is left to normalise or split in a word of small letters, so it can go straight to the merges.
+            plain = [w.isascii() and w.isalpha() and w.islower() for w in words]
+            rest = iter(whole.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+            return [[t.id for t in merges.tokenize(w)] if p else next(rest).ids for w, p in zip(words, plain)]
+
+        return WordEncoder(encode)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

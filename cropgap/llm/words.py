@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words kept by a process before it starts anew.
-MOST_WORDS = 800_000
+# Words and their characters kept by a process before it starts anew; a word takes some 200 bytes besides its text.
+MOST_WORDS = 400_000
+MOST_CHARACTERS = 20_000_000
 
 
 class WordEncoder:
@@ -32,14 +33,16 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._place: dict[str, int] = {}
+        self._characters = 0
         self._ids, self._starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> np.ndarray:
-        if len(self._place) > MOST_WORDS:
+        if len(self._place) > MOST_WORDS or self._characters > MOST_CHARACTERS:
             self._forget()
         new = [w for w in words if w not in self._place]
         if new:
             ids = self._encode(new)
+            self._characters += sum(map(len, new))
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
             self._starts = np.r_[self._starts, self._starts[-1] + np.cumsum(sizes)]

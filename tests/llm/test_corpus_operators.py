@@ -299,3 +299,12 @@ def test_vector_search_equals_brute_force(spark):
 def test_word_terms_are_shared_by_compounds():
     rows, terms = toxicity.document_terms(pa.array(["grimmest", "grimmer", None]), 18)
     assert set(terms[rows == 0]) & set(terms[rows == 1]) and not (rows == 2).any()
+
+
+def test_checked_pieces_equal_the_plain_ones(spark, odd_docs):
+    """The one-pass check agrees with decoding the ids in a second step."""
+    model = pieces.piece_model()
+    checked = sorted((str(r.doc_id), r.ids, r.restored) for r in pieces.encode_checked(odd_docs, model).collect())
+    plain = pieces.decode_pieces(pieces.encode_pieces(odd_docs, model), model).collect()
+    assert checked == sorted((str(r.doc_id), r.ids, r.decoded == (r.text or "")) for r in plain)
+    assert pieces.encode_checked(odd_docs.where("false"), model).count() == 0

@@ -69,7 +69,7 @@ def solve(moments: Moments) -> LinearFit:
     spread = np.sqrt(np.diag(moments.products)[:-1])
     scale = np.where(spread > 0, spread, 1.0)
     inner = moments.products[:-1, :-1] / np.outer(scale, scale)
-    slopes = np.linalg.lstsq(inner, moments.products[:-1, -1] / scale, rcond=1e-12)[0] / scale
+    slopes = np.linalg.lstsq(inner, moments.products[:-1, -1] / scale, rcond=1e-9)[0] / scale
     return LinearFit(slopes.tolist(), float(moments.means[-1] - slopes @ moments.means[:-1]))
 
 

@@ -166,8 +166,15 @@ def dimension_values(obs: DataFrame, dimensions: list[str]) -> DataFrame:
     return stacked.where(F.col("value").isNotNull()).distinct()
 
 
-def dimension_catalog(obs: DataFrame, diesel: DataFrame) -> DataFrame:
-    """Selectable values: crops, categories and seasons from the data, years from the diesel lookup."""
+def dimension_catalog(obs: DataFrame, diesel: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """Selectable values: crops, categories and seasons from the data, years from the diesel lookup.
+
+    Before there are any observations, crops and categories come from ``categories``
+    if given, with every season.
+    """
+    if categories is not None and obs.isEmpty():
+        seasons = F.array(*map(F.lit, schemas.SEASON_NAMES))
+        obs = categories.select("crop", "category", F.explode(seasons).alias("season"))
     years = diesel.select(F.lit("year").alias("dimension"), F.col("year").alias("value")) \
         .where(F.col("value").isNotNull()).distinct()
     values = dimension_values(obs, ["crop", "category", "season"]).unionByName(years)

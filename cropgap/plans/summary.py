@@ -83,7 +83,7 @@ def load_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_catalog(spark: SparkSession, folder: str) -> DataFrame:
     inp = report_inputs(spark, folder)
-    return reports.dimension_catalog(_obs(spark, folder), inp.diesel)
+    return reports.dimension_catalog(_obs(spark, folder), inp.diesel, inp.categories)
 
 
 def msp_by_crop_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+# Small models keep the tests quick; some ask for other settings by name.
+os.environ.setdefault("CROPGAP_MODEL_PRESET", "light")
 # Spark's Python workers import the library too.
 os.environ["PYTHONPATH"] = os.pathsep.join([sys.path[1], os.environ.get("PYTHONPATH", "")])
 

@@ -4,6 +4,8 @@ The observations are made up for the test: market price is 1.15 x MSP plus
 200 when supply is low, plus a small hash-based noise; season plays no part.
 """
 
+import os
+
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -133,19 +135,25 @@ def test_saved_model_scores_identically(spark, planted):
         sorted(map(tuple, prep.wide.select(*cols).collect()))
 
 
-def test_sampled_importance_stays_within_bound(spark, small_dir):
-    from cropgap.plans import modeling
-    full = {r.feature: r for r in modeling.permutation_importance(spark, small_dir).collect()}
-    part = {r.feature: r for r in modeling.sampled_permutation_importance(spark, small_dir).collect()}
-    trained = modeling._trained(spark, small_dir)
-    other = {r.feature: r for r in explain.permutation_importance(
-        trained.prepared.wide, explain.model_scorer(trained.primary_model), 5, seed=7, fraction=0.2).collect()}
-    for f, r in full.items():
-        for sampled in (part, other):
-            assert abs(sampled[f].importance - r.importance) <= 0.05 + 0.1 * abs(r.importance)
+def test_sampled_importance_stays_within_bound(spark):
+    """Two samples of a tenth of the rows, on a table with some very high prices."""
+    trained = training.train(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "light")
+    rows, scorer = trained.prepared.wide, explain.model_scorer(trained.primary_model)
+    full = {r.feature: r for r in explain.permutation_importance(rows, scorer).collect()}
     ranked = sorted(full.values(), key=lambda r: r.rank)
-    if ranked[0].importance - ranked[1].importance > 0.1:
-        assert min(part.values(), key=lambda r: r.rank).feature == ranked[0].feature
+    for seed in (42, 7):
+        part = {r.feature: r for r in explain.permutation_importance(rows, scorer, 5, seed, fraction=0.1).collect()}
+        for f, r in full.items():
+            assert abs(part[f].importance - r.importance) <= 0.05 + 0.1 * abs(r.importance)
+        if ranked[0].importance - ranked[1].importance > 0.1:
+            assert min(part.values(), key=lambda r: r.rank).feature == ranked[0].feature
+
+
+def test_samples_hold_few_rows(planted):
+    rows = explain.draw_samples(planted[0].wide, 5, 0.1, 42)
+    drawn = rows.select(F.explode("__repeats").alias("repeat"), "__w").groupBy("repeat").agg(F.count("*"), F.sum("__w")).collect()
+    n = planted[0].wide.count()
+    assert len(drawn) == 5 and all(many < 0.14 * n and abs(weight - n) < 0.3 * n for _, many, weight in drawn)
 
 
 def test_cells_grow_the_trees_that_rows_grow(planted):

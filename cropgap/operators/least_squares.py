@@ -67,7 +67,9 @@ def moments_by(rows: DataFrame, group: F.Column) -> dict[int, Moments]:
 def solve(moments: Moments) -> LinearFit:
     """The least-squares fit with an intercept; among equally good ones, that of the smallest coefficients."""
     spread = np.sqrt(np.diag(moments.products)[:-1])
-    scale = np.where(spread > 0, spread, 1.0)
+    # A constant feature's spread is rounding error, not always zero, and must get no coefficient.
+    varies = spread > 1e-9 * np.sqrt(moments.n) * np.abs(moments.means[:-1])
+    scale = np.where(varies, spread, np.inf)
     inner = moments.products[:-1, :-1] / np.outer(scale, scale)
     slopes = np.linalg.lstsq(inner, moments.products[:-1, -1] / scale, rcond=1e-9)[0] / scale
     return LinearFit(slopes.tolist(), float(moments.means[-1] - slopes @ moments.means[:-1]))

@@ -307,7 +307,7 @@ BACKTEST_SCHEMA = ("name string, test_year int, train_rows long, test_rows long,
 def overview_document(spark: SparkSession, folder: str) -> DataFrame:
     """The overview page's document, written as one JSON record and read back."""
     obs = training.observation_table(spark, folder)
-    drivers = (spark.createDataFrame([], "k int, rank int, feature string") if obs.isEmpty()
+    drivers = (spark.createDataFrame([], "k int, rank int, feature string") if features.usable(obs).isEmpty()
                else top_drivers(spark, folder))
     doc = reports.overview_document(reports.overview_kpis(obs), drivers, reports.year_trend(obs),
                                     reports.category_breakdown(reports.crop_analysis(obs)))

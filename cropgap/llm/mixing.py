@@ -1,77 +1,131 @@
-"""Interleaving sources to target weights.
-
-All sources are read at once, each at the speed of its weight, until they run out.
-At time ``t`` a source of weight ``w`` and ``n`` documents has given ``min(w * t, n)``
-of them, so the sum over all sources is the place in the mix that belongs to ``t``.
-It is linear between the times at which sources run out, and these are few:
-sources of equal weight and size share one. A document's place is therefore
-arithmetic on its place within its source, and no step goes through the corpus in
-sequence. No document is dropped or repeated, weights are never rounded, and every
-source keeps its own however many there are.
-
-A document's place within its source is chosen by hashes: one names its block, whose
-documents are counted, and another its place among those.
+"""Interleaving sources to target weights by release times and deadlines.
+
+A source's documents are cut into blocks, and each slot of the mix takes one block.
+In an ideal mix all sources are read at once, each at the speed of its weight, until
+they run out. That gives every block a window: the slots from the one in which the
+ideal mix begins the block to the one in which it ends it. Slots are filled in turn,
+each with the block of the earliest deadline among those released. The ideal mix
+shows that all windows can be kept, so this order keeps them, and every source stays
+less than one block from its weight at every slot, however large it is.
+
+Only block numbers go through that sequence, one for each ``block_rows`` documents,
+in one task with a bounded part of them in memory. Documents find their blocks by
+hashes in parallel.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropgap.llm.common import read_corpus_table, written
 
-# Larger sources have larger blocks, so that one task can add up the blocks of any source.
-MOST_BLOCKS = 4096
-# Tables of so many rows are sent to every task.
+# Documents whose hashes are sorted together, on average.
+BUCKET_ROWS = 8192
+# Tables of so many blocks are sent to every task.
 SMALL = 200_000
-
-
-def run_out_places(ends: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """Times at which sources run out, from 0, and the places in the mix that belong to them.
-
-    ``ends`` has ``(time, documents, weight)``, summed over the sources that run out then.
-    """
-    times, rows, weights = np.array(sorted(ends), float).reshape(-1, 3).T
-    going = np.append(np.cumsum(weights[::-1])[::-1][1:], 0.0)[:len(times)]
-    return np.append(0.0, times), np.append(0.0, np.cumsum(rows) + times * going)
+# Slots that are filled from one set of arrays.
+STEP = 1 << 18
+# Rounding errors of places in the mix are smaller.
+SLACK = 1e-6
+
+
+def run_out_places(blocks: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Times at which sources run out, from 0, and how many blocks the ideal mix has given by then."""
+    times = blocks / weights
+    order = np.argsort(times, kind="stable")
+    going = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0.0)[:len(order)]
+    return np.append(0.0, times[order]), np.append(0.0, np.cumsum(blocks[order]) + times[order] * going)
+
+
+def fill_slots(blocks: np.ndarray, weights: np.ndarray, step: int = STEP) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """``(sources, block numbers, first slot)`` of consecutive slots, for sources with so many blocks and weights above 0."""
+    times, places = run_out_places(blocks, weights)
+    total, many, slot = int(blocks.sum()), len(blocks), 0
+    begun, given, waiting = np.zeros(many, np.int64), [0] * many, []
+    while slot < total:
+        stop = min(slot + step, total)
+        # Blocks that the ideal mix begins before the place ``stop``.
+        upto = blocks if stop == total else np.clip(np.ceil(np.interp(stop, places, times) * weights).astype(np.int64), begun, blocks)
+        new = upto - begun
+        source = np.repeat(np.arange(many), new)
+        block = np.arange(len(source)) + np.repeat(begun - np.cumsum(new) + new, new)
+        release = np.floor(np.interp(block / weights[source], times, places) + SLACK).astype(np.int64)
+        deadline = np.ceil(np.interp((block + 1) / weights[source], times, places) - SLACK).astype(np.int64)
+        order = np.argsort(release, kind="stable")
+        released, keys, begun = release[order].tolist(), (deadline * many + source)[order].tolist(), upto
+        taken, numbers, i = [], [], 0
+        for now in range(slot, stop):
+            while i < len(keys) and (released[i] <= now or not waiting):
+                heapq.heappush(waiting, keys[i])
+                i += 1
+            s = heapq.heappop(waiting) % many
+            taken.append(s)
+            numbers.append(given[s])
+            given[s] += 1
+        for key in keys[i:]:  # released with the next slot
+            heapq.heappush(waiting, key)
+        yield np.array(taken), np.array(numbers), slot
+        slot = stop
+
+
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = [b for b in batches if b.num_rows]
+    if batches:
+        table = pa.Table.from_batches(batches).sort_by("mix_source")
+        names = table.column("mix_source").combine_chunks()
+        for sources, numbers, first in fill_slots(table.column("blocks").to_numpy(), table.column("w").to_numpy()):
+            yield pa.record_batch({"mix_source": names.take(pa.array(sources)), "block": pa.array(numbers, pa.int64()),
+                                   "slot": pa.array(np.arange(first, first + len(sources)), pa.int64())})
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 100) -> DataFrame:
-    """``docs`` with ``block`` and ``slot``: the order by ``slot`` follows the weights.
+    """``docs`` with ``block``, its number within the source, and ``slot``: the order by ``slot`` follows the weights.
 
     Sources without a weight get the square root of their number of rows, which
-    lifts small sources; one of weight 0 comes last. A null source is one of its
-    own. A slot holds about ``block_rows`` documents of the mix, a block as many of
-    one source. Input columns named ``block`` or ``slot`` are replaced.
+    lifts small sources; one of weight 0 comes last. A null source is one with an empty
+    name. A block has ``block_rows`` documents, the last of a source the rest; rows with
+    equal ids stay together and count as one. Input columns named ``block`` or ``slot``
+    are replaced, all others are kept (names that start with ``mix_`` are for helpers). No row is dropped or repeated.
     """
     docs = docs.drop("block", "slot")
     spark, source = docs.sparkSession, F.coalesce(F.col("source").cast("string"), F.lit(""))
     given = spark.createDataFrame([(s, float(w)) for s, w in (weights or {}).items()], "mix_source string, given double")
     sources = written(
         docs.groupBy(source.alias("mix_source")).agg(F.count("*").alias("n")).join(F.broadcast(given), "mix_source", "left")
-        .select("mix_source", "n", F.greatest(F.coalesce("given", F.sqrt("n")), F.lit(1e-9)).alias("w"),
-                F.least(F.ceil(F.col("n") / block_rows), F.lit(MOST_BLOCKS)).alias("blocks")), "mix-sources")
-    ends = sources.groupBy((F.col("n") / F.col("w")).alias("t")).agg(
-        F.sum("n"), F.sum("w"), F.count("*").alias("sources"), F.sum("blocks").alias("blocks")).collect()
-    times, places = run_out_places([tuple(r)[:3] for r in ends])
-    sent = F.broadcast if sum(r["sources"] + r["blocks"] for r in ends) <= SMALL else lambda table: table
-
-    @F.pandas_udf("double")
-    def place(t: pd.Series) -> pd.Series:
-        return pd.Series(np.interp(t, times, places))
-
-    block = F.pmod(F.xxhash64("doc_id", "mix_source"), F.col("blocks"))
-    dealt = lambda rows: rows.withColumn("mix_source", source).join(sent(sources), "mix_source").withColumn("block", block)
-    before = Window.partitionBy("mix_source").orderBy("block")
-    blocks = (dealt(docs.select("doc_id", "source")).groupBy("mix_source", "block").agg(F.count("*").alias("size"), F.first("w").alias("w"))
-              .withColumn("end", F.sum("size").over(before)))
-    blocks = written(blocks.select("mix_source", "block", place((F.col("end") - F.col("size")) / F.col("w")).alias("from"),
-                                   place(F.col("end") / F.col("w")).alias("to")), "mix-blocks")
-    within = F.pmod(F.xxhash64("doc_id", "mix_source", F.lit(1)), F.lit(1 << 20)) / (1 << 20)
-    slot = F.floor((F.col("from") + within * (F.col("to") - F.col("from"))) / block_rows)
-    return dealt(docs).join(sent(blocks), ["mix_source", "block"]).select(*docs.columns, "block", slot.alias("slot"))
+        .select("mix_source", F.greatest(F.coalesce("given", F.sqrt("n")), F.lit(1e-9)).alias("w"),
+                F.ceil(F.col("n") / BUCKET_ROWS).alias("mix_buckets"), "n"), "mix-sources")
+    size = sources.agg(F.count("*").alias("sources"), F.sum("n").alias("n")).first()
+    sent = F.broadcast if size["sources"] + (size["n"] or 0) / block_rows <= SMALL else lambda table: table
+    names = sources.select("mix_source", "mix_buckets")
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("mix_source", source).withColumn("mix_hash", F.xxhash64("doc_id", "mix_source"))
+        return rows.join(sent(names), "mix_source").withColumn("mix_bucket", F.pmod("mix_hash", "mix_buckets"))
+
+    # A source's documents are numbered by bucket, then hash.
+    buckets = written(hashed(docs.select("doc_id", "source")).groupBy("mix_source", "mix_bucket")
+                      .agg(F.sort_array(F.collect_set("mix_hash")).alias("hashes")).withColumn("size", F.size("hashes")), "mix-hashes")
+    before = Window.partitionBy("mix_source").orderBy("mix_bucket")
+    starts = buckets.select("mix_source", "mix_bucket", (F.sum("size").over(before) - F.col("size")).alias("start"))
+    counts = buckets.groupBy("mix_source").agg(F.ceil(F.sum("size") / block_rows).alias("blocks"))
+    slots = written(counts.join(sources, "mix_source").select("mix_source", "w", "blocks").repartition(1)
+                    .mapInArrow(_slots, "mix_source string, block long, slot long"), "mix-slots")
+    # Each bucket lists the hashes at which its blocks start.
+    number = lambda i: F.col("start") + i
+    cuts = F.filter(F.transform("hashes", lambda h, i: F.when((i == 0) | (number(i) % block_rows == 0), F.struct(
+        F.when(i == 0, F.lit(-2 ** 63)).otherwise(h).alias("from"), F.floor(number(i) / block_rows).alias("block")))), lambda c: c.isNotNull())
+    cuts = buckets.join(starts, ["mix_source", "mix_bucket"]).select("mix_source", "mix_bucket", F.inline(cuts))
+    cuts = written(cuts.join(slots, ["mix_source", "block"]).groupBy("mix_source", "mix_bucket")
+                   .agg(F.sort_array(F.collect_list(F.struct("from", "block", "slot"))).alias("mix_cuts")), "mix-cuts")
+    own = F.element_at(F.filter("mix_cuts", lambda c: c["from"] <= F.col("mix_hash")), -1)
+    return (hashed(docs).join(sent(cuts), ["mix_source", "mix_bucket"]).withColumn("mix_own", own)
+            .select(*docs.columns, F.col("mix_own.block").alias("block"), F.col("mix_own.slot").alias("slot")))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ with comment marks before each. Everything happens within the row.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,13 +89,11 @@ RULES = [
 ]
 
 
-# Every known sentence has one of these, so other text needs no look-up.
-ANCHORS = "licen[sc]|permission|copyright notice|redistribution"
 # A sentence ends at its mark before white space, after the words that open a list of conditions, or at an empty line,
 # which may have comment marks.
 ENDS = r"[.!?;]+(?=\s|$)|(?<=conditions|are met):|(?:\r\n?+|\n)[^\p{L}\p{N}\r\n]*(?:\r\n?+|\n)"
-# A sentence is wrapped over so many lines at most.
-MOST_LINES = 40
+# A program's or holder's name and an item number make a sentence longer than its published form by at most so much.
+NAMES = 180
 
 
 def normalised(sentence: Column) -> Column:
@@ -109,31 +109,54 @@ def _unnamed(sentence: Column) -> Column:
     return sentence
 
 
+def plain_words(sentence: str) -> str:
+    """As :func:`normalised`, for a text at hand."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
+
+
+def anchors(sentences: Iterable[str]) -> list[str]:
+    """A few words of which every one of these normalised sentences has one, so that other text needs no look-up.
+
+    Words that a text may replace with a name are left aside.
+    """
+    left = [set(re.sub("^this program is free|copyright holder", "", s).split()) or {s} for s in sentences]
+    found = []
+    while left:
+        # Long words are rare in other text; the commonest of them go first.
+        counts = Counter(w for words in left for w in words if len(w) >= min(7, max(map(len, words))))
+        best = max(counts, key=lambda w: (counts[w], len(w), w))
+        found.append(best)
+        left = [words for words in left if best not in words]
+    return found
+
+
 def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """``(doc_id, sentences, licenses)`` for every row: identifiers in text order, and licences by rule.
 
     Both are arrays, empty where nothing is found or the text is null. A known
     sentence starts with a line or after another sentence. It ends with its line, or
-    is wrapped and ends at its mark or an empty line.
+    is wrapped, over any number of lines, and ends at its mark or an empty line. Other
+    columns of ``docs`` are not returned; rows with equal ids each get their own result.
     """
     listed = [(k, v) for k, v in (sentences or SENTENCES).items()]
     listed += [] if sentences else [(k, v) for k, vs in VARIANTS.items() for v in vs]
     rules = rules or RULES
-    plain = {" ".join(re.findall(r"[^\W_]+", v.lower())): k for k, v in reversed(listed)}
+    plain = {plain_words(v): k for k, v in reversed(listed) if plain_words(v)}
     known = F.create_map(*[F.lit(x) for kv in plain.items() for x in kv])
-    longest = max(len(v) for _, v in listed)
-    # Decoration around a sentence is dropped with the normalisation, so a part may be somewhat longer than any sentence.
-    name = lambda part: F.when(F.length(part).between(8, 3 * longest), F.element_at(known, _unnamed(normalised(part))))
+    longest = max(map(len, plain)) + NAMES
+    name = lambda words: F.when(F.length(words) <= longest, F.element_at(known, _unnamed(words)))
+    # Each line has a letter and a space at least, so a known sentence has no more lines.
+    most_lines = longest // 2 + 1
 
     def names(part: Column) -> Column:
-        lines = F.filter(F.split(part, r"[\r\n]+"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+        lines = F.filter(F.transform(F.split(part, r"[\r\n]+"), normalised), lambda line: line != "")
         # From each line on, the rest of the sentence is looked up, or else the line alone.
         return F.transform(lines, lambda line, i: F.coalesce(
-            F.when(i >= F.size(lines) - MOST_LINES, name(F.array_join(F.slice(lines, i + 1, MOST_LINES), " "))), name(line)))
+            F.when(i >= F.size(lines) - most_lines, name(F.array_join(F.slice(lines, i + 1, most_lines), " "))), name(line)))
 
     parts = F.split(F.coalesce(F.col("text"), F.lit("")), ENDS)
-    likely = F.filter(parts, lambda p: (F.length(p) >= 8) & F.lower(p).rlike(re.sub(" ", r"[^\\p{L}\\p{N}]+", ANCHORS)))
+    likely = F.filter(parts, lambda p: F.lower(p).rlike("|".join(anchors(plain))))
     named = F.filter(F.flatten(F.transform(likely, names)), lambda k: k.isNotNull())
     left, found = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")), []
     for name, run in rules:

@@ -84,7 +84,40 @@ def test_wrapped_license_texts_are_found(spark):
 
 
 def test_every_license_sentence_has_an_anchor():
-    assert all(re.search(licenses.ANCHORS, s.lower()) for s in licenses.SENTENCES.values())
+    plain = [licenses.plain_words(s) for s in licenses.SENTENCES.values()]
+    assert all(any(a in s for a in licenses.anchors(plain)) for s in plain)
+
+
+def test_own_sentences_wrapped_and_decorated_at_will_are_found(spark):
+    # The sentences and licences are made up.
+    own = {"want": "Do what you want", "ok": "Go on", "long": " ".join(f"word{i}" for i in range(90))}
+    rules = [("FREE", ["want"]), ("GO", ["ok"]), ("LONG", ["long"])]
+    texts = {"Do what you want.": ["FREE"], "First. do *what*\n// you\n// want!": ["FREE"], "#" * 5000 + " Go " + "=" * 5000 + " on": ["GO"],
+             "\n * ".join(own["long"].split()) + ".": ["LONG"], "Do what you": [], "": [], "x " * 200_000 + ". Go on": ["GO"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("licenses", F.lit("clash"))
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(docs, own, rules).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_licenses_equal_a_plain_search(spark):
+    rng = np.random.default_rng(3)
+    known = {licenses.plain_words(v): k for k, v in licenses.SENTENCES.items()}
+    pool = [*licenses.SENTENCES.values(), "Some other words about a license", "Nothing"]
+    picks = [rng.integers(0, len(pool), 12).tolist() for _ in range(60)]
+    docs = spark.createDataFrame([(i, ".\n".join(pool[p] for p in pick) + ".") for i, pick in enumerate(picks)], "doc_id long, text string")
+    for r in licenses.find_licenses(docs).collect():
+        ids = [known[w] for w in map(licenses.plain_words, (pool[p] for p in picks[r.doc_id])) if w in known]
+        assert r.sentences == ids
+        names = set()
+        for name, run in licenses.RULES:
+            i = 0
+            while i <= len(ids) - len(run):
+                if ids[i:i + len(run)] == run:
+                    names.add(name)
+                    ids[i:i + len(run)] = [None]
+                i += 1
+        assert r.licenses == sorted(names)
 
 
 def test_urls_take_the_longest_fitting_rule(spark):

@@ -1,8 +1,8 @@
 """Batch jobs that write their outputs: ingest, quarantine, summary reports and the training run.
 
-Outputs go under the shared work folder at fixed paths and are replaced on
-every run (``mode("overwrite")``), never appended, so a rerun on unchanged
-input leaves equal outputs.
+Outputs go under the shared work folder and are replaced on every run, never
+appended, so a rerun on unchanged input leaves equal outputs. Summary reports are
+replaced all at once, by a new version.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from cropgap import schemas
 from cropgap.operators import ingest, reports
 from cropgap.plans import modeling, training
 from cropgap.session import run_path
-from cropgap.sources import files
+from cropgap.sources import files, versions
 from cropgap.sources.report_csv import report_lines
 from cropgap.sources.tables import report_inputs
 
@@ -83,19 +83,28 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
 
 
 def write_reports(spark: SparkSession, named: dict[str, DataFrame], base: str) -> DataFrame:
-    """Write each report as Parquet, read it back, check it and count its rows."""
-    rows = []
+    """Write each report as Parquet, read it back, check it and count its rows.
+
+    The reports form a new version under ``base``, which becomes current once all of them are right.
+    """
+    rows, version = [], versions.new_version()
     for name, report in named.items():
-        path = f"{base}/{name}"
+        path = f"{base}/{version}/{name}"
         df = report.checkpoint(eager=True)
         df.write.mode("overwrite").parquet(path)
         back = spark.read.schema(df.schema).parquet(path)
         if not _same(back, df):
             raise RuntimeError(f"report {name} did not read back unchanged")
         rows.append((name, back.count()))
+    versions.publish(spark, base, version)
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 
+def read_report(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A report of the version under ``base`` that is current now; later versions don't disturb its readers."""
+    return spark.read.parquet(f"{base}/{versions.current_version(spark, base)}/{name}")
+
+
 def publish_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
     obs = training.observation_table(spark, folder)
     return write_reports(spark, summary_reports(obs), run_path(spark, folder, "reports", "parquet"))

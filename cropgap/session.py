@@ -95,7 +95,7 @@ def code_version() -> str:
     It is part of their names, so that a changed library doesn't serve what an earlier one made.
     """
     digest = hashlib.sha1()
-    for package in ("functions", "operators", "plans", "sources"):
+    for package in ("functions", "operators", "plans", "sources", "streaming"):
         for file in sorted((resources.files("cropgap") / package).iterdir(), key=lambda f: f.name):
             if file.name.endswith(".py"):
                 digest.update(file.read_bytes())

@@ -238,17 +238,26 @@ def support_prices_by_crop(msp: DataFrame) -> DataFrame:
     return msp.groupBy("crop").agg(F.array_sort(F.collect_list(F.struct("year", "msp"))).alias("prices"))
 
 
+def _priced_lines(obs: DataFrame) -> DataFrame:
+    return obs.select("file_name", "line_no", "crop", "year_int", "msp").dropDuplicates(["file_name", "line_no"])
+
+
+def usual_support_prices(obs: DataFrame) -> DataFrame:
+    """Per crop and year, the support price on most lines, the lowest of several, with ``lines`` and ``usual_lines``."""
+    prices = _priced_lines(obs).groupBy("crop", "year_int", "msp").agg(F.count("*").alias("n"))
+    return prices.groupBy("crop", "year_int").agg(
+        F.max_by("msp", F.struct("n", -F.col("msp"))).alias("usual_msp"),
+        F.sum("n").alias("lines"), F.max("n").alias("usual_lines"))
+
+
 def conflicting_support_prices(obs: DataFrame) -> DataFrame:
     """Report lines whose support price differs from the usual one of their crop and year.
 
     The usual price is the one on most lines, the lowest of several. A line
     counts once, even with both seasons.
     """
-    lines = obs.select("file_name", "line_no", "crop", "year_int", "msp").dropDuplicates(["file_name", "line_no"])
-    prices = lines.groupBy("crop", "year_int", "msp").agg(F.count("*").alias("n"))
-    usual = prices.groupBy(F.col("crop").alias("c"), F.col("year_int").alias("y")).agg(
-        F.max_by("msp", F.struct("n", -F.col("msp"))).alias("usual_msp"),
-        F.sum("n").alias("lines"), F.max("n").alias("usual_lines"))
+    lines = _priced_lines(obs)
+    usual = usual_support_prices(obs).withColumnsRenamed({"crop": "c", "year_int": "y"})
     same = (F.col("crop") == F.col("c")) & F.col("year_int").eqNullSafe(F.col("y"))
     return lines.join(broadcast_if_small(usual), same).where("msp != usual_msp").drop("c", "y")
 

@@ -11,7 +11,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropgap.operators import crop_search, explorer, features, models, reports
+from cropgap.functions.numbers import price_deviation
+from cropgap.operators import crop_search, explorer, features, forecast, models, reports
 from cropgap.operators import requests as req
 from cropgap.operators.lookups import join_lookup
 from cropgap.plans import modeling, training
@@ -64,6 +65,23 @@ def score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _score_table(spark, folder, _requests(spark, folder), "price_requests")
 
 
+def forecast_next_year_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crop's and season's predicted price and margin for the year after the latest, written and read back.
+
+    The inputs are scored as requests with these values would be.
+    """
+    model, codes, state = _saved_state(spark, folder)
+    prep = training.prepare(spark, folder)
+    rows = forecast.coming_year(prep.wide, prep.obs, read_table(spark, folder, "diesel_prices"))
+    asked = rows.withColumns({c: F.col(c).cast("string") for c in req.NUMERIC}).withColumnRenamed("year_int", "year")
+    predicted = req.predict_requests(asked.withColumn("year", F.col("year").cast("string")), model, codes, state)
+    price = F.col(models.PREDICTION)
+    path = run_path(spark, folder, "forecast")
+    predicted.select(*rows.columns, price.alias("predicted_market_price"),
+                     price_deviation(price, "msp").alias("predicted_margin")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def request_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     prep = training.prepare(spark, folder)
     return req.drift_by_month(_requests(spark, folder), prep.codes, prep.obs)

@@ -46,10 +46,11 @@ def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
 
 
 def _scores(a: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Integer inner products, through floats only where these are exact."""
+    """Integer inner products, through floats only where these are exact; held within the range of a long."""
     if np.abs(a).max(initial=0) * np.abs(q).max(initial=0) * len(q) < 2.0 ** 53:
         return (a @ q).astype(np.int64)
-    return np.array([sum(int(x) * int(y) for x, y in zip(r, q)) for r in a], dtype=np.int64)
+    ends = np.iinfo(np.int64)
+    return np.array([min(max(sum(int(x) * int(y) for x, y in zip(r, q)), ends.min), ends.max) for r in a], dtype=np.int64)
 
 
 def _build(width: int, longest: float):
@@ -120,9 +121,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     Both tables have ``vec_id`` and an integer vector ``v``; shorter vectors are
     filled with zeros. A query is never its own answer, and equal scores are
-    ranked by ``vec_id``. Queries are searched in blocks, each against every tree.
+    ranked by ``vec_id``. Rows without a ``vec_id`` take no part. Queries are searched in
+    blocks, each against every tree.
     """
-    vectors, queries = written(vectors, "vectors"), queries
+    vectors, queries = written(vectors.where("vec_id IS NOT NULL"), "vectors"), queries.where("vec_id IS NOT NULL")
     size = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     facts = vectors.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width"), F.max(size).alias("longest")).first()
     trees, width, longest = max(1, ceil(facts["n"] / TREE_ROWS)), facts["width"] or 0, facts["longest"] or 0.0

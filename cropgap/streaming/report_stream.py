@@ -13,15 +13,21 @@ from cropgap.operators.report_sums import CELL, add_sums, cell_sums, reports_fro
 from cropgap.session import run_path
 from cropgap.sources.tables import read_table
 from cropgap.sources.versions import current_version, publish
-from cropgap.streaming.ingest_stream import line_stream, observations_stream
+from cropgap.streaming.ingest_stream import observations_stream
+from cropgap.streaming.source import keep_state_on_disk, table_stream
 
 REPORT_SCHEMA = ("report string, label string, category string, observations bigint, "
                  "avg_margin double, avg_price double, avg_msp double")
 
 
-def start_reports(spark: SparkSession, folder: str, out: str, checkpoint: str, available_now: bool = True):
-    """Start (or resume) the reports of a folder's lines in ``out``; returns the running query."""
-    obs = observations_stream(line_stream(spark, folder), *(read_table(spark, folder, name) for name in (
+def start_reports(spark: SparkSession, folder: str, out: str, checkpoint: str, available_now: bool = True,
+                  files_per_batch: int | None = 1):
+    """Start (or resume) the reports of a folder's lines in ``out``; returns the running query.
+
+    Sets the session's state store to RocksDB.
+    """
+    keep_state_on_disk(spark)
+    obs = observations_stream(table_stream(spark, folder, "report_lines", files_per_batch), *(read_table(spark, folder, name) for name in (
         "report_manifest", "crop_categories", "diesel_prices")))
 
     def update(batch: DataFrame, number: int) -> None:
@@ -55,5 +61,6 @@ def read_reports(spark: SparkSession, out: str) -> DataFrame:
 def stream_summary_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The crop, season and year reports after all lines at hand were read as a stream."""
     out = run_path(spark, folder, "streams", "reports")
-    start_reports(spark, folder, out, run_path(spark, folder, "streams", "reports_checkpoint")).awaitTermination()
+    start_reports(spark, folder, out, run_path(spark, folder, "streams", "reports_checkpoint"),
+                  files_per_batch=None).awaitTermination()
     return read_reports(spark, out)

@@ -30,3 +30,16 @@ def test_cells_are_parsed_once(spark):
     got = [r[0] for r in rows.select(parse_report_number("cell")).collect()]
     assert got == [None] * len(WHITESPACE) + [1234.5] * len(WHITESPACE) + [None, None, None, 0.0, None]
     assert {r[0] for r in rows.select(F.length(strip_space("cell"))).limit(len(WHITESPACE)).collect()} == {8}
+
+
+@pytest.mark.parametrize("run, checkpoint", [(report_stream.stream_summary_reports, "reports_checkpoint")])
+def test_small_files_are_read_together(spark, small_dir, tmp_path, run, checkpoint):
+    for name in ("report_manifest", "crop_categories", "diesel_prices"):
+        pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet"), tmp_path / f"{name}.parquet")
+    lines = pq.read_table(f"{small_dir}/report_lines.parquet")
+    (tmp_path / "report_lines.parquet").mkdir()
+    for i in range(3):
+        pq.write_table(lines.slice(i * 100, 100), tmp_path / "report_lines.parquet" / f"part-{i}.parquet")
+    run(spark, str(tmp_path))
+    batches = os.listdir(run_path(spark, str(tmp_path), "streams", checkpoint, "commits"))
+    assert [b for b in batches if b.isdigit()] == ["0"]

@@ -14,12 +14,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cropgap import schemas
 from cropgap.operators import requests as req
 from cropgap.plans import modeling, training
 from cropgap.session import run_path
+from cropgap.streaming.source import keep_state_on_disk, table_stream
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RESULT_SCHEMA = (
     "request_id bigint, crop string, category string, season string, year string, "
     "arrival_volume double, diesel_price double, msp double, year_int int, unseen_label boolean, "
@@ -27,22 +26,16 @@ RESULT_SCHEMA = (
     "confidence_note string")
 
 
-def request_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schemas.PRICE_REQUESTS)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder.rstrip('/')}/price_requests*.parquet"))
-
-
 def start_scoring(spark: SparkSession, folder: str, model_path: str, out: str, checkpoint: str,
-                  available_now: bool = True):
+                  available_now: bool = True, files_per_batch: int | None = 1):
     """Start (or resume) scoring the request stream; returns the running query.
 
     Sets the session's state store to RocksDB.
     """
     model, codes, state = training.load_model(spark, model_path)
     codes = codes.cache()
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    unique = request_stream(spark, folder).dropDuplicates(["request_id"])
+    keep_state_on_disk(spark)
+    unique = table_stream(spark, folder, "price_requests", files_per_batch).dropDuplicates(["request_id"])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         checked = req.validate(batch)
@@ -64,7 +57,7 @@ def stream_score_price_requests(spark: SparkSession, folder: str) -> DataFrame:
     model_key = os.path.basename(os.path.dirname(model_path))
     out = run_path(spark, folder, "streams", model_key, "request_scores")
     checkpoint = run_path(spark, folder, "streams", model_key, "request_scores_checkpoint")
-    query = start_scoring(spark, folder, model_path, out, checkpoint)
+    query = start_scoring(spark, folder, model_path, out, checkpoint, files_per_batch=None)
     query.awaitTermination()
     results = spark.read.schema(RESULT_SCHEMA).parquet(f"{out}/results")
     return results.select(*[f.split(" ")[0] for f in RESULT_SCHEMA.split(", ")])

@@ -32,7 +32,8 @@ def test_cells_are_parsed_once(spark):
     assert {r[0] for r in rows.select(F.length(strip_space("cell"))).limit(len(WHITESPACE)).collect()} == {8}
 
 
-@pytest.mark.parametrize("run, checkpoint", [(report_stream.stream_summary_reports, "reports_checkpoint")])
+@pytest.mark.parametrize("run, checkpoint", [(ingest_stream.stream_ingest_report_lines, "observations_checkpoint"),
+                                             (report_stream.stream_summary_reports, "reports_checkpoint")])
 def test_small_files_are_read_together(spark, small_dir, tmp_path, run, checkpoint):
     for name in ("report_manifest", "crop_categories", "diesel_prices"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet"), tmp_path / f"{name}.parquet")

@@ -32,6 +32,19 @@ def test_cells_are_parsed_once(spark):
     assert {r[0] for r in rows.select(F.length(strip_space("cell"))).limit(len(WHITESPACE)).collect()} == {8}
 
 
+def test_folds_share_their_cells(features):
+    bins = cells.fit_bins(features)
+    found = cells.training_cells(features, bins, 5)
+    assert found.count() == found.select(*cells.BINNED).distinct().count()
+    total = features.count()
+    held = cells.cells_of(found, 2).agg(F.sum("weight")).first()[0]
+    assert 0 < held < total
+    assert cells.cells_without(found, 2).agg(F.sum("weight")).first()[0] == total - held
+    whole = cells.cells_without(found, None).agg(F.sum("weight"), F.sum(F.col("weight") * F.col(schemas.TARGET))).first()
+    assert whole[0] == total
+    assert whole[1] == pytest.approx(features.agg(F.sum(schemas.TARGET)).first()[0])
+
+
 @pytest.mark.parametrize("run, checkpoint", [(ingest_stream.stream_ingest_report_lines, "observations_checkpoint"),
                                              (report_stream.stream_summary_reports, "reports_checkpoint")])
 def test_small_files_are_read_together(spark, small_dir, tmp_path, run, checkpoint):

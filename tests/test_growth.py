@@ -32,6 +32,34 @@ def test_cells_are_parsed_once(spark):
     assert {r[0] for r in rows.select(F.length(strip_space("cell"))).limit(len(WHITESPACE)).collect()} == {8}
 
 
+def test_equal_rows_are_scored_once(features):
+    seen = []
+
+    def scorer(df):
+        seen.append(df)
+        return df.withColumn(models.PREDICTION, F.col("crop_enc") * 3.0 + F.col("low_supply_flag"))
+
+    drops = explain.permutation_drops(features, scorer, repeats=4)
+    assert seen[0].count() == features.select(*schemas.FEATURES).distinct().count()
+    unused = drops.where(~F.col("feature").isin("crop_enc", "low_supply_flag"))
+    assert {r["drop"] for r in unused.collect()} == {0.0}
+    assert drops.where(F.col("feature") == "low_supply_flag").where("drop <> 0").count() == 4
+
+
+def test_groups_are_permuted_whole(features):
+    """Every row takes one value and gives one."""
+    def scorer(df):
+        return df.withColumn(models.PREDICTION, F.lit(0.0))
+
+    pairs = explain._permuted_groups(features, scorer, 3, 42, 20)[0]
+    rows = {tuple(r) for r in features.groupBy("crop_enc", "msp_scaled").count().collect()}
+    for side in ("", "__donor_"):
+        names = [f"{side}crop_enc", f"{side}msp_scaled"]
+        for repeat in (1, 2, 3):
+            moved = pairs.where(F.col("repeat") == repeat).groupBy(*names).agg(F.sum("__pairs").cast("long"))
+            assert {tuple(r) for r in moved.collect()} == rows
+
+
 def test_folds_share_their_cells(features):
     bins = cells.fit_bins(features)
     found = cells.training_cells(features, bins, 5)

@@ -60,6 +60,15 @@ def test_groups_are_permuted_whole(features):
             assert {tuple(r) for r in moved.collect()} == rows
 
 
+def test_samples_are_drawn_without_a_shuffle(features, capsys):
+    """Up to n rows a feature, and the rows stay where they are."""
+    drawn = explain.sample_rows_per_feature(features, 5)
+    assert {tuple(r) for r in drawn.groupBy("feature").count().collect()} == {(f, 5) for f in schemas.FEATURES}
+    drawn.explain()
+    plan = capsys.readouterr().out
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan and "Window" not in plan
+
+
 def test_folds_share_their_cells(features):
     bins = cells.fit_bins(features)
     found = cells.training_cells(features, bins, 5)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cropgap.functions import numbers, text
 from cropgap.operators import ranking, stats
 
 
@@ -53,3 +54,13 @@ def test_approx_median_rank_error(spark):
 def test_empty_median(spark):
     df = spark.createDataFrame([], "x double")
     assert stats.exact_median(df, "x") == (None, 0)
+
+
+def test_numbers_are_written_like_formatted_ones(spark):
+    """Plain numbers are cast to text, which must read the same; no format string is left to run for them."""
+    values = [0.0, -0.0, 0.5, 1.5, 2.5, -0.4, 12.3, -4.0, 1234567.1, 99999999999.9, 1e15, 3e18, -1e20, float("inf"), float("nan"), None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    got = rows.select(text.whole_rupees("v"), text.one_decimal("v")).collect()
+    want = rows.select(F.format_string("%.0f", numbers.round_even("v", 0)), F.format_string("%.1f", F.col("v") + 0.0)).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+    assert "CAST" in str(text.whole_rupees("v")) and "CAST" in str(text.one_decimal("v"))

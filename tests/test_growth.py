@@ -60,6 +60,19 @@ def test_groups_are_permuted_whole(features):
             assert {tuple(r) for r in moved.collect()} == rows
 
 
+@pytest.mark.parametrize("depth", [3, 8])
+def test_leaves_add_up_to_the_prediction(features, depth):
+    """Also when a tree has more leaves than a number has bits."""
+    spec = models.ModelSpec("trees", "boosted_trees", dict(models.LIGHT_BOOSTED, maxDepth=depth, maxIter=3, minInstancesPerNode=1))
+    model = models.fit(spec, features)
+    rows, scorer = explain.binned_input(features, model)
+    usual = models.predict(model, features).select("file_name", F.col(models.PREDICTION).alias("usual"))
+    for scored in (scorer(rows), explain.boosted_scorer(model)(features)):
+        both = scored.join(usual, "file_name").select(models.PREDICTION, "usual").collect()
+        assert len(both) == features.count() and len({r.usual for r in both}) > 5
+        assert all(r[0] == pytest.approx(r.usual, rel=1e-12) for r in both)
+
+
 def test_samples_are_drawn_without_a_shuffle(features, capsys):
     """Up to n rows a feature, and the rows stay where they are."""
     drawn = explain.sample_rows_per_feature(features, 5)

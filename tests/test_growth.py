@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from cropgap import schemas
@@ -73,6 +74,16 @@ def test_leaves_add_up_to_the_prediction(features, depth):
         assert all(r[0] == pytest.approx(r.usual, rel=1e-12) for r in both)
 
 
+def test_forests_keep_the_nodes_of_rows(features):
+    """That saves going down every tree again, and gives the same trees."""
+    found, _ = models.Trainer(features)._tree_input()
+    rows = VectorAssembler(inputCols=cells.BINNED, outputCol="features").transform(cells.cells_without(found, None))
+    forest = models._parts(models.ModelSpec("forest", "random_forest", dict(models.LIGHT_FOREST, numTrees=5)), 3000)[0]
+    assert forest.getCacheNodeIds()
+    kept, anew = forest.fit(rows), forest.copy({forest.cacheNodeIds: False}).fit(rows)
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in anew.trees]
+
+
 def test_samples_are_drawn_without_a_shuffle(features, capsys):
     """Up to n rows a feature, and the rows stay where they are."""
     drawn = explain.sample_rows_per_feature(features, 5)

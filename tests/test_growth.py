@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cropgap import schemas
 from cropgap.functions.numbers import WHITESPACE, parse_report_number, strip_space
-from cropgap.operators import cells, explain, models
+from cropgap.operators import cells, explain, ingest, models
 from cropgap.session import run_path
+from cropgap.sources.tables import report_inputs
 from cropgap.streaming import ingest_stream, report_stream
 
 
@@ -33,6 +34,19 @@ def test_cells_are_parsed_once(spark):
     assert {r[0] for r in rows.select(F.length(strip_space("cell"))).limit(len(WHITESPACE)).collect()} == {8}
 
 
+def test_lines_are_parsed_before_their_only_shuffle(spark, small_dir):
+    """Neither text cells nor a sort go into the shuffle of report lines, however large the manifest is."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ingest.observations(report_inputs(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above, lines = plan.split("REPARTITION_BY_COL")
+    assert plan.count("Exchange hashpartitioning") == 2 and "RLIKE" not in above
+    assert "RLIKE" in lines and "SortAggregate" not in lines
+
+
 def test_equal_rows_are_scored_once(features):
     seen = []
 

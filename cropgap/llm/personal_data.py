@@ -2,7 +2,7 @@
 
 Spans of four kinds are found with strict patterns and checks. Wider patterns
 then propose more candidates, such as a phone number without its country code.
-Boosted trees learn from a bounded sample which of them are personal data:
+Boosted trees learn from the values of all documents which of them are personal data:
 values rewritten in formats that the strict patterns miss are the examples, and
 numbers and words of similar form, such as order numbers, versions and lists, are the
 counterexamples. Each kind's threshold is set so that nearly all held-out candidates
@@ -172,25 +172,34 @@ def _margin(x: Column, node: tuple | float) -> Column:
     return F.when(x[feature] <= threshold, _margin(x, left)).otherwise(_margin(x, right))
 
 
-def fit_span_model(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98) -> SpanModel:
-    """Fit on the values of at most ``max_docs`` documents, chosen by a hash of their id.
+def counted_examples(docs: DataFrame) -> DataFrame:
+    """``(test, kind, label, features, n)``: how many of the documents' labelled candidates are equal in all of these.
+
+    Candidates look alike in a limited number of ways, so this table stays small however many documents
+    there are. ``test`` marks those of a third of the documents.
+    """
+    rows = labelled_spans(docs.select("doc_id", "text")).select(
+        (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("test"), "kind", "label",
+        *[F.col("x")[i].alias(f"x_{n}") for i, n in enumerate(FEATURES)])
+    # Sorted, so that the same documents always give the same trees.
+    return rows.groupBy(rows.columns).agg(F.count("*").cast("double").alias("n")).sortWithinPartitions(rows.columns)
+
+
+def fit_span_model(docs: DataFrame, precision: float = 0.98) -> SpanModel:
+    """Fit on the values of all documents.
 
     A third of the documents sets the thresholds. Without any document the model has
     no trees and adds nothing.
     """
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    rows = labelled_spans(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")).select(
-        (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0).alias("test"), "kind", "label",
-        *[F.col("x")[i].alias(n) for i, n in enumerate(FEATURES)])
-    rows = written(rows, "span-sample")
+    rows = written(counted_examples(docs), "span-examples")
     train = rows.where("NOT test")
     if train.select("label").distinct().count() < 2:
         return SpanModel([], {})
-    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=7).fit(assemble.transform(train))
+    assemble = VectorAssembler(inputCols=[f"x_{n}" for n in FEATURES], outputCol="features")
+    model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=7, weightCol="n").fit(assemble.transform(train))
     scored = model.transform(assemble.transform(rows.where("test"))).select(
-        "kind", "label", F.floor(100 * vector_to_array("probability")[1]).alias("score"))
-    counts = scored.groupBy("kind", "score").agg(F.sum("label").alias("hits"), F.count("*").alias("all")).collect()
+        "kind", "label", "n", F.floor(100 * vector_to_array("probability")[1]).alias("score"))
+    counts = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("all")).collect()
     thresholds = {}
     for kind in WIDE:
         hits = total = 0

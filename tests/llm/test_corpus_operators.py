@@ -151,6 +151,14 @@ def test_strict_spans_equal_the_plain_patterns(spark):
     assert masked[1] == "😀 <PHONE> or <IP> <IP>.5" and masked[5] is None
 
 
+def test_personal_data_examples_come_from_all_documents(spark):
+    # Made-up addresses.
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("write to jo"), F.col("id") % 7, F.lit("@mail.example.org")).alias("text"))
+    counted = personal_data.counted_examples(docs)
+    rows, n = counted.where("kind = 'email' AND label = 1").agg(F.count("*"), F.sum("n")).first()
+    assert n >= 4 * 20_500 and rows < 100
+
+
 def test_personal_data_in_other_formats_is_masked(spark):
     # All texts, addresses and numbers are made up.
     filler = [(i, f"Some words {i} and mail to a{i}@host{i % 7}.org or +1 ({200 + i}) 555-{1000 + i} from 10.{i % 250}.3.{i % 99} there.")

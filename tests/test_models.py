@@ -227,3 +227,7 @@ def test_refitting_with_the_same_seed_gives_the_same_predictions(planted):
     forest = models.predict(models.fit(FAST[1], train), prep.wide)
     assert forest.where((F.col("predicted_market_price") < lo - 1e-9)
                         | (F.col("predicted_market_price") > hi + 1e-9)).count() == 0
+
+
+def test_fits_use_every_core(spark):
+    assert models.jobs_at_once(spark.range(1)) == spark.sparkContext.defaultParallelism

@@ -88,6 +88,17 @@ def test_leaves_add_up_to_the_prediction(features, depth):
         assert all(r[0] == pytest.approx(r.usual, rel=1e-12) for r in both)
 
 
+def test_variants_scored_at_once_are_those_scored_alone(features):
+    spec = models.ModelSpec("trees", "boosted_trees", dict(models.LIGHT_BOOSTED, maxIter=3, minInstancesPerNode=1))
+    model = models.fit(spec, features)
+    rows, scorer = explain.binned_input(features, model)
+    alone, at_once = ({(r.feature, r.repeat): r.drop for r in explain.permutation_drops(rows, scorer, repeats=3, trees=t).collect()}
+                      for t in (None, model.stages[-1]))
+    assert len(alone) == 24 and sum(drop != 0 for drop in alone.values()) >= 3
+    assert at_once == pytest.approx(alone, rel=1e-9, abs=1e-12)
+    assert {k for k, drop in at_once.items() if drop == 0} == {k for k, drop in alone.items() if drop == 0}
+
+
 def test_forests_keep_the_nodes_of_rows(features):
     """That saves going down every tree again, and gives the same trees."""
     found, _ = models.Trainer(features)._tree_input()
